@@ -95,7 +95,7 @@ def parse_api_line(lines: DataFrame) -> DataFrame:
     for name in API_FIELDS:
         path = "$.promo.code" if name == "promo_code" else f"$.{name}"
         fields[name] = F.when(is_object, F.try_variant_get(doc, path, "string"))
-    qty_doc = F.try_variant_get(doc, "$.quantity_sold")
+    qty_doc = F.try_variant_get(doc, "$.quantity_sold", "variant")
     qty_type = F.schema_of_variant(qty_doc)
     qty_text = F.try_variant_get(doc, "$.quantity_sold", "string")
     qty_int = (
