@@ -1,17 +1,20 @@
 """As-of join: attach the latest right row at or before each left row's time.
 
-Spark has no native as-of join, so this is a composition: an equi-join on
-the ``by`` keys with the time bound, then the latest match per left row is
-chosen by aggregation. The right side must be small per key (a handful of
-versions or a bounded history per key); the left side is reduced to distinct
-(key, time) pairs before joining, so duplicate or hot left rows are matched
-once and the result is joined back on an equality.
+Spark has no native as-of join. This one is a sort-based merge expressed with
+DataFrame operations: the distinct left probe times and the right rows are
+unioned, ordered per ``by`` key by time, and each probe takes the last right
+row seen so far (``last(..., ignorenulls=True)`` over a running frame). A
+window partition holds one row per distinct probe time plus one per right row
+of that key, never the raw left rows, so duplicate or hot left rows cost
+nothing extra. The matched values are joined back to the left rows on an
+equality.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def asof_join(
@@ -22,17 +25,34 @@ def asof_join(
     right_time: str,
     strict: bool = False,
 ) -> DataFrame:
-    """Every left row, with the right row of the same ``by`` keys whose
-    ``right_time`` is the largest one at or before (``strict``: before) the
-    left row's ``left_time``; the right columns are NULL when none exists.
+    """Every left row, with the columns of the right row of the same ``by``
+    keys whose ``right_time`` is the largest at or before (``strict``: before)
+    the left row's ``left_time``; NULL when there is none.
     """
-    probes = left.select(*by, left_time).distinct()
-    cond = [probes[k] == right[k] for k in by]
-    bound = right[right_time] < probes[left_time] if strict else right[right_time] <= probes[left_time]
     payload = [c for c in right.columns if c not in by]
-    candidates = probes.join(right, cond + [bound], "inner").select(
-        *[probes[k] for k in by], probes[left_time], F.struct(*[right[c] for c in payload]).alias("_row")
+    probes = left.select(*by, F.col(left_time).alias("_t")).distinct()
+    # At equal times a right row is visible to the probe unless strict.
+    probe_rank, right_rank = (0, 1) if strict else (1, 0)
+    probe_rows = probes.select(
+        *by, "_t", F.lit(probe_rank).alias("_side"), F.lit(None).cast(_payload_type(right, payload)).alias("_row")
+    )
+    right_rows = right.select(
+        *by,
+        F.col(right_time).cast(left.schema[left_time].dataType).alias("_t"),
+        F.lit(right_rank).alias("_side"),
+        F.struct(*payload).alias("_row"),
+    )
+    w = (
+        Window.partitionBy(*by)
+        .orderBy("_t", "_side")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    merged = probe_rows.unionByName(right_rows).withColumn("_match", F.last("_row", ignorenulls=True).over(w))
+    matched = merged.where(F.col("_side") == probe_rank).select(
+        *by, F.col("_t").alias(left_time), *[F.col(f"_match.{c}").alias(c) for c in payload]
     )
-    best = candidates.groupBy(*by, left_time).agg(F.max_by("_row", F.col(f"_row.{right_time}")).alias("_row"))
-    matched = best.select(*by, left_time, *[F.col(f"_row.{c}").alias(c) for c in payload])
     return left.join(matched, by + [left_time], "left")
+
+
+def _payload_type(right: DataFrame, payload: list[str]) -> T.StructType:
+    return T.StructType([right.schema[c] for c in payload])
