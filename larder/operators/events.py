@@ -25,7 +25,10 @@ def first_delivery(events: DataFrame) -> DataFrame:
     per event id before the shuffle; the event type is lower-cased.
     """
     rest = [c for c in EVENT_COLUMNS if c != "event_id"]
-    pick = F.min_by(F.struct(*rest), F.struct("arrival_ts", "file_name"))
+    # Earliest arrival, then smallest file; copies tied on both are ordered by
+    # their remaining columns so the pick is repeatable.
+    tie_break = ["arrival_ts", "file_name"] + [c for c in rest if c not in ("arrival_ts", "file_name")]
+    pick = F.min_by(F.struct(*rest), F.struct(*tie_break))
     return events.groupBy("event_id").agg(pick.alias("_e")).select(
         "event_id", *[(F.lower(F.col(f"_e.{c}")) if c == "event_type" else F.col(f"_e.{c}")).alias(c) for c in rest]
     )

@@ -119,7 +119,8 @@ def events_sales_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
 
 UNIQUE_EVENTS_SQL = """
 SELECT event_id, event_ts, arrival_ts, file_name, store_id, product_name, lower(event_type) AS event_type, qty, payload
-FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrival_ts, file_name) AS rn FROM store_events)
+FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrival_ts, file_name, event_ts NULLS FIRST, store_id NULLS FIRST,
+                                     product_name NULLS FIRST, event_type NULLS FIRST, qty NULLS FIRST, payload NULLS FIRST) AS rn FROM store_events)
 WHERE rn = 1
 """
 

@@ -63,8 +63,21 @@ def write_table(
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed table."""
+    """True when ``path`` holds a committed table.
+
+    A whole-table write leaves a ``_SUCCESS`` marker; a table written with
+    dynamic partition overwrite may not, so visible (non-hidden) partition
+    folders or data files also count.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")))
+    if not fs.exists(hpath):
+        return False
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")):
+        return True
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if not name.startswith((".", "_")):
+            return True
+    return False

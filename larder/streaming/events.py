@@ -62,7 +62,8 @@ def _first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     rows = pd.concat(list(batches), ignore_index=True)
     if state.exists:
         return
-    first = rows.sort_values(["arrival_ts", "file_name"], kind="stable", na_position="last").head(1).copy()
+    order = ["arrival_ts", "file_name", "event_ts", "store_id", "product_name", "event_type", "qty", "payload"]
+    first = rows.sort_values(order, kind="stable", na_position="first").head(1).copy()
     first["event_type"] = first["event_type"].str.lower()
     first["qty"] = first["qty"].astype("Int32")
     state.update((True,))
@@ -303,7 +304,8 @@ FROM store_events
 
 _UNIQUE_EVENTS_SQL = """
 SELECT event_id, event_ts, arrival_ts, file_name, store_id, product_name, lower(event_type) AS event_type, qty, payload
-FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrival_ts, file_name) AS rn FROM store_events)
+FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrival_ts, file_name, event_ts NULLS FIRST, store_id NULLS FIRST,
+                                     product_name NULLS FIRST, event_type NULLS FIRST, qty NULLS FIRST, payload NULLS FIRST) AS rn FROM store_events)
 WHERE rn = 1
 """
 
