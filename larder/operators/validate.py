@@ -155,13 +155,18 @@ def clean_api_orders(lines: DataFrame) -> DataFrame:
         "file_name",
         "line",
     ]
-    # Only rows that passed the earlier rules compete for an order; order
-    # references are near-unique, so this window shuffles evenly. Rejected
-    # rows (NULL references included) skip the window altogether.
-    first_copy = Window.partitionBy("order_ref").orderBy("drop_folder", "file_name", "line")
-    passed = tagged.where(F.col("reject_reason").isNull()).withColumn(
-        "reject_reason",
-        F.when(F.row_number().over(first_copy) > 1, F.lit("duplicate_order")),
+    # Only rows that passed the earlier rules compete for an order. They are
+    # windowed by order reference (near-unique, so evenly spread); rejected
+    # rows, NULL references included, are keyed by their own line instead,
+    # so they never pile into one window partition. One pass, no split.
+    passed = F.col("reject_reason").isNull()
+    key = F.when(passed, F.col("order_ref")).otherwise(
+        F.xxhash64("drop_folder", "file_name", "line").cast("string")
+    )
+    first_copy = Window.partitionBy(passed.alias("_passed"), key.alias("_key")).orderBy(
+        "drop_folder", "file_name", "line"
+    )
+    reason = F.when(passed & (F.row_number().over(first_copy) > 1), F.lit("duplicate_order")).otherwise(
+        F.col("reject_reason")
     )
-    failed = tagged.where(F.col("reject_reason").isNotNull())
-    return passed.select(*out_cols).unionByName(failed.select(*out_cols))
+    return tagged.withColumn("reject_reason", reason).select(*out_cols)
