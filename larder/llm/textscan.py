@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+SLICE_TEXTS = 1 << 16
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -99,7 +100,7 @@ class Words:
 
 
 def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a string column into runs of texts of about ``size`` bytes.
+    """Cut a string column into runs of texts of about ``size`` bytes, ``SLICE_TEXTS`` at most.
 
     Yields (first text, last text exclusive, bytes, byte bounds of each text);
     a null text counts as empty.
@@ -117,7 +118,7 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int
     low = 0
     while low < n:
         high = int(np.searchsorted(offsets, offsets[low] + size, side="right")) - 1
-        high = min(n, max(high, low + 1))
+        high = min(n, max(high, low + 1), low + SLICE_TEXTS)
         yield low, high, data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
         low = high
 
