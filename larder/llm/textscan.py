@@ -139,12 +139,22 @@ def find_words(data: np.ndarray, bounds: np.ndarray, rule: np.ndarray, lower: bo
     return Words(_LOWER[data] if lower else data, bounds, starts, ends, np.searchsorted(starts, bounds))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte span, equal for equal bytes wherever they stand."""
+def lowered(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return _LOWER[data]
+
+
+def span_sums(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial of the bytes of each span, equal for equal bytes wherever they stand."""
     up, down = _powers.upto(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    return (sums[ends] - sums[starts]) * down[starts]
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A well-spread 64-bit hash of each byte span."""
+    return mix(span_sums(data, starts, ends) + (ends - starts).astype(np.uint64))
 
 
 def word_hashes(words: Words) -> np.ndarray:

@@ -70,7 +70,7 @@ def _around(words: ts.Words, hashes: np.ndarray, at: np.ndarray, window: int, fi
     return np.where(inside, hashes[np.clip(spots, 0, len(hashes) - 1)], np.uint64(filler))
 
 
-def _scan(rows: DataFrame, windows: list[int], longest: int, bitmap: np.ndarray | None) -> DataFrame:
+def _scan(rows: DataFrame, windows: list[int], longest: int, packed: np.ndarray | None) -> DataFrame:
     """One row per text: a row number, its id, its word count and its fingerprints.
 
     With a bitmap the texts are training texts, searched for every window
@@ -83,6 +83,7 @@ def _scan(rows: DataFrame, windows: list[int], longest: int, bitmap: np.ndarray
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = None if packed is None else np.unpackbits(packed.view(np.uint8), bitorder="little").view(bool)
         number = TaskContext.get().partitionId() << 40
         for batch in batches:
             for low, high, data, bounds in ts.slices(batch.column("text")):
@@ -199,10 +200,9 @@ def shared_passages(
     packed = np.zeros(filter_bits // 64, dtype=np.int64)
     for cell, bits in cells.groupBy("cell").agg(F.bit_or("bit")).collect():
         packed[cell] = bits
-    bitmap = np.unpackbits(packed.view(np.uint8), bitorder="little").view(bool)
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    _scan(texts, windows, window, bitmap).write.parquet(f"{folder}/texts")
+    _scan(texts, windows, window, packed).write.parquet(f"{folder}/texts")
     scanned = spark.read.parquet(f"{folder}/texts")
 
     ours = scanned.select("row", F.explode("found").alias("f")).select("row", "f.window", "f.print", "f.at", F.col("f.around").alias("ours"))
