@@ -9,7 +9,7 @@ from larder.functions.errors import check_parsed
 from larder.functions.text import trim_spaces
 
 # An optional minus sign followed by ASCII digits, nothing else.
-WHOLE_NUMBER_SHAPE = r"^-?[0-9]+$"
+WHOLE_NUMBER_SHAPE = r"\A-?[0-9]+\z"
 
 
 def parse_int(c: Column | str, on_error: str = "null") -> Column:

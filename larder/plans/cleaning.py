@@ -243,8 +243,8 @@ def sales_backfill_range(
 
     ``table_path`` is the silver table to backfill; without one, a fresh table
     is first built from every drop. The rebuild is written with dynamic
-    partition overwrite, so only sale-date partitions present in the rebuild
-    are replaced; every other partition's files are not touched. Returns the
+    partition overwrite; dates in the range that lost all their rows are then
+    overwritten with nothing. Partitions outside the range are not touched. Returns the
     stored rows of the range (read with partition pruning).
     """
     cols = ["sale_date", "product_name", "store_id", "qty_sold", "drop_date"]
@@ -255,6 +255,10 @@ def sales_backfill_range(
     in_range = F.col("sale_date").between(F.lit(lo), F.lit(hi))
     rebuilt = valid_sales(spark, tables_dir).where(in_range).select(*cols)
     write_table(rebuilt, table_path, ["sale_date"], overwrite="dynamic")
+    stored = spark.read.parquet(table_path).where(in_range).select("sale_date").distinct()
+    empty = rebuilt.drop("sale_date").limit(0)
+    for (day,) in stored.join(rebuilt.select("sale_date").distinct(), "sale_date", "left_anti").collect():  # one row a day at most
+        empty.write.mode("overwrite").parquet(f"{table_path}/sale_date={day}")
     schema = T.StructType(
         [
             T.StructField("sale_date", T.DateType()),

@@ -149,8 +149,11 @@ class StarRefresh:
         if name not in self.counts:
             sales = self.silver(SALES)
             rows_in = self._rows_out("sales_to_silver")
-            rows_out = write_table(build_dimension(sales, natural, surrogate), path)
-            assert_unique_keys(read_table(self.spark, path, dimension_schema(name)), surrogate)
+            staged = f"{path}_staged"
+            write_table(build_dimension(sales, natural, surrogate), staged)
+            members = read_table(self.spark, staged, dimension_schema(name))
+            assert_unique_keys(members, surrogate)
+            rows_out = write_table(members, path)
             self.counts[name] = (rows_in, rows_out)
         return read_table(self.spark, path, dimension_schema(name))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,7 +60,10 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(written.get["rows"])
+    try:
+        return int(written.get["rows"])
+    except Py4JJavaError:  # Spark drops the observation from a plan that turns out to have no rows
+        return 0
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

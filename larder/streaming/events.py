@@ -32,6 +32,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Events may land up to three days after they happened, and a redelivery some
 # hours after that; the watermark keeps a day of margin beyond it.
+#
+# Jobs on de-duplicated events take no limit of files per trigger: one batch of
+# that table spans many days, spread over all its files, so a part of it would
+# move the watermark past events in the rest.
 DEDUP_HORIZON = "4 days"
 HOURLY_DELAY = "2 hours"
 
@@ -109,11 +113,9 @@ def hourly_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def events_hourly_counts_watermarked(
-    spark: SparkSession, silver_events: str, root: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
+def events_hourly_counts_watermarked(spark: SparkSession, silver_events: str, root: str) -> DataFrame:
     """Hourly counts over the de-duplicated event stream, closed two hours after the hour."""
-    stream = read_file_stream(spark, silver_events, EVENT_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    stream = read_file_stream(spark, silver_events, EVENT_SCHEMA)
     path = f"{root}/gold_hourly_event_counts"
     append_parquet(hourly_counts(stream), path, f"{root}/_checkpoints/gold_hourly_event_counts")
     return spark.read.parquet(path).select("store_id", "event_type", "window_start", "events", "units")
@@ -155,16 +157,14 @@ def daily_units_updates(events: DataFrame) -> DataFrame:
     )
 
 
-def stream_daily_product_units(
-    spark: SparkSession, silver_events: str, root: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
+def stream_daily_product_units(spark: SparkSession, silver_events: str, root: str) -> DataFrame:
     """Net till units per product and day, updated as late events arrive.
 
     The streaming aggregation emits changed rows (update mode); each batch is
     appended to an update log keyed by batch id, and the current result is
     the latest update of each (event_date, product_name).
     """
-    stream = read_file_stream(spark, silver_events, EVENT_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    stream = read_file_stream(spark, silver_events, EVENT_SCHEMA)
     log = f"{root}/daily_product_units_updates"
     writer = (
         daily_units_updates(stream)
@@ -280,11 +280,9 @@ def ledger_updates(events: DataFrame) -> DataFrame:
     )
 
 
-def stream_stock_ledger(
-    spark: SparkSession, silver_events: str, root: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
+def stream_stock_ledger(spark: SparkSession, silver_events: str, root: str) -> DataFrame:
     """Running shelf stock per store and product from sale, return, restock and count events."""
-    stream = read_file_stream(spark, silver_events, EVENT_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    stream = read_file_stream(spark, silver_events, EVENT_SCHEMA)
     log = f"{root}/stock_ledger_updates"
     writer = ledger_updates(stream).writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: _upsert_log(batch, batch_id, log)

@@ -13,14 +13,6 @@ sys.path.insert(0, os.path.dirname(__file__))
 sys.path.insert(0, os.path.dirname(os.path.dirname(__file__)))
 
 
-def tables_root() -> str:
-    """The folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
-
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = (
@@ -42,6 +34,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
+    from oracle import tables_root
+
     return os.path.join(tables_root(), "sf0.001")
 
 

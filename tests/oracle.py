@@ -9,9 +9,18 @@ import math
 import os
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 
+def tables_root() -> str:
+    """The folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of ``sql`` with every raw table as a view."""
     con = duckdb.connect()
@@ -63,7 +72,3 @@ def assert_same_rows(spark_df: DataFrame, expected: tuple[list[str], list[tuple]
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         assert all(_close(a, b, tol) for a, b in zip(g, w)), (g, w)
-
-
-def duckdb_result(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    return duckdb_rows(tables_dir, sql)
