@@ -31,7 +31,7 @@ from larder.sources.tables import read_source
 TOKENIZER_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
 #: Words and token pairs remembered by a worker before it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 #: Latin, Cyrillic, Hangul and common East Asian characters and punctuation, whose normal form
 #: and character class are the same in all versions of Unicode.
