@@ -42,6 +42,7 @@ BLOCKS = set(
     "header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+GAP = "gap"
 WORD_SCORE = 1.0
 #: A tag costs at least the first and at most the second.
 COSTS = (0.01, 3.0)
@@ -50,7 +51,7 @@ COSTS = (0.01, 3.0)
 def tokens(html: str) -> Iterator[tuple[str, str, bool]]:
     """(tag name, text, inside a content element) in page order; closing tags begin with a slash.
 
-    Text has no tag name. Parts that are left out yield nothing.
+    Text has no tag name. A part that is left out yields one ``GAP``, which costs nothing.
     """
     at, depth, skipped, nested = 0, 0, "", 0
     for match in TOKEN.finditer(html):
@@ -71,7 +72,7 @@ def tokens(html: str) -> Iterator[tuple[str, str, bool]]:
             marked = any(MARKS.search(next(filter(None, a.groups()), "")) for a in ATTRIBUTE.finditer(match[4])) if match[4] else False
             if marked or (name in LEFT_OUT and not (name == "header" and depth)):
                 skipped, nested = name, 1
-                yield "/" + name, "", depth > 0
+                yield GAP, "", depth > 0
                 continue
         yield match[2] + name, "", depth > 0
         if name in CONTENT and not match[2]:
@@ -92,7 +93,7 @@ def learn_costs(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
         found: Counter = Counter()
         for batch in batches:
             for html in batch.column("html").to_pylist():
-                found.update((_kind(tag), inside) for tag, _, inside in tokens(html) if tag)
+                found.update((_kind(tag), inside) for tag, _, inside in tokens(html) if tag and tag != GAP)
         rows = [{"tag": tag, "inside": inside, "n": n} for (tag, inside), n in found.items()]
         yield pa.RecordBatch.from_pylist(rows, pa.schema([("tag", pa.string()), ("inside", pa.bool_()), ("n", pa.int64())]))
 
@@ -109,7 +110,7 @@ def best_run(html: str, costs: dict[str, float]) -> list[tuple[str, str]]:
     page = [(tag, text) for tag, text, _ in tokens(html)]
     best, total, start, found = 0.0, 0.0, 0, (0, 0)
     for k, (tag, text) in enumerate(page):
-        total += -costs.get(_kind(tag), COSTS[1]) if tag else WORD_SCORE * len(text.split())
+        total += 0 if tag == GAP else -costs.get(_kind(tag), COSTS[1]) if tag else WORD_SCORE * len(text.split())
         if total <= 0:
             total, start = 0.0, k + 1
         elif total > best:
@@ -123,7 +124,7 @@ def article_text(html: str, costs: dict[str, float]) -> str:
     for tag, text in [*best_run(html, costs), ("p", "")]:
         if not tag:
             block.append(text)
-        elif tag.lstrip("/") in BLOCKS:
+        elif tag == GAP or tag.lstrip("/") in BLOCKS:
             blocks.append(" ".join(unescape("".join(block)).split()))
             block = []
         elif tag == "br":
