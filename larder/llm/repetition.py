@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from larder.llm import textscan as ts
 from larder.sources.tables import read_source
 
-#: Largest share of characters that may lie in duplicated n-grams, by n.
-GRAM_LIMITS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
+#: Largest share of characters that may lie in duplicated n-grams, by n. A short text
+#: that repeats its heading once stays well below.
+GRAM_LIMITS = {5: 0.40, 6: 0.39, 7: 0.38, 8: 0.37, 9: 0.36, 10: 0.35}
 #: Largest share of lines, and of characters, that may lie in duplicated lines.
-LINE_LIMIT = 0.30
-LINE_CHARS_LIMIT = 0.20
+LINE_LIMIT = 0.35
+LINE_CHARS_LIMIT = 0.35
 
 MIN_WORDS = 50
 SYMBOLS = "#*$%&|<>"
