@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.json import parse_object
+
 EVENT_COLUMNS = [
     "event_id",
     "event_ts",
@@ -85,20 +87,19 @@ def flatten_payload(events: DataFrame) -> DataFrame:
     payload must be one valid JSON object (``payload_ok``); otherwise every
     field is NULL.
     """
-    doc = F.try_parse_json(F.col("payload"))
-    ok = F.coalesce(doc.isNotNull() & F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+    doc = F.col("_doc")
 
     def typed(name: str, allowed: list[str], target: str) -> F.Column:
-        part = F.try_variant_get(doc, f"$.{name}", "variant")
-        kind = F.schema_of_variant(part)
+        kind = F.schema_of_variant(doc[name])
         allowed_kind = kind.isin(*allowed) | (kind.startswith("DECIMAL") if "DECIMAL" in allowed else F.lit(False))
-        return F.when(ok & allowed_kind, F.try_variant_get(doc, f"$.{name}", target))
+        return F.when(allowed_kind, F.try_variant_get(doc[name], "$", target))
 
+    events = events.withColumn("_doc", parse_object("payload", "pos variant, lane variant, price variant, note variant"))
     return events.select(
         "event_id",
         typed("pos", ["STRING"], "string").alias("pos"),
         typed("lane", _INT_TYPES, "int").alias("lane"),
         typed("price", _NUMBER_TYPES + ["DECIMAL"], "double").alias("price"),
         typed("note", ["STRING"], "string").alias("note"),
-        ok.alias("payload_ok"),
+        doc.isNotNull().alias("payload_ok"),
     )

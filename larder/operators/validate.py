@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.dates import parse_day_first, parse_drop_folder
+from larder.functions.json import parse_object, text_field
 from larder.functions.numbers import parse_int
 from larder.functions.text import clean_key, trim_spaces
 from larder.operators.standardize import source_file
@@ -89,20 +90,18 @@ def parse_api_line(lines: DataFrame) -> DataFrame:
     JSON object; its fields are then NULL. ``qty_int`` is the quantity when it
     is a JSON integer, or a JSON string of only digits, within 32-bit range.
     """
-    doc = F.try_parse_json(F.col("line"))
-    is_object = doc.isNotNull() & F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
-    fields = {}
-    for name in API_FIELDS:
-        path = "$.promo.code" if name == "promo_code" else f"$.{name}"
-        fields[name] = F.when(is_object, F.try_variant_get(doc, path, "string"))
-    qty_doc = F.try_variant_get(doc, "$.quantity_sold", "variant")
-    qty_type = F.schema_of_variant(qty_doc)
-    qty_text = F.try_variant_get(doc, "$.quantity_sold", "string")
-    qty_int = (
-        F.when(~is_object, F.lit(None).cast("int"))
-        .when(qty_type.isin(*_INT_TYPES), F.try_variant_get(doc, "$.quantity_sold", "int"))
-        .when((qty_type == "STRING") & qty_text.rlike(r"^[0-9]+$"), qty_text.try_cast("int"))
+    texts = [name for name in API_FIELDS if name != "promo_code"]
+    doc = F.col("_doc")
+    is_object = doc.isNotNull()
+    promo_code = F.from_json(doc["promo"], "code string")["code"]
+    fields = {name: promo_code if name == "promo_code" else text_field("line", doc, name) for name in API_FIELDS}
+    quantity = F.from_json("line", "quantity_sold variant")["quantity_sold"]
+    qty_type = F.schema_of_variant(quantity)
+    qty_int = F.when(
+        is_object & (qty_type.isin(*_INT_TYPES) | ((qty_type == "STRING") & doc["quantity_sold"].rlike(r"^[0-9]+\z"))),
+        doc["quantity_sold"].try_cast("int"),
     )
+    lines = lines.withColumn("_doc", parse_object("line", ", ".join(f"{name} string" for name in [*texts, "promo"])))
     return lines.select(
         "drop_folder",
         "file_name",

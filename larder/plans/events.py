@@ -72,7 +72,7 @@ def price_check_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
         "event_ts",
         "price",
         "retail_price",
-        (diff / F.col("retail_price")).alias("rel_diff"),
+        F.try_divide(diff, "retail_price").alias("rel_diff"),
     )
 
 

@@ -132,7 +132,7 @@ def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "version",
         "old_price",
         "new_price",
-        ((F.col("new_price") - F.col("old_price")) / F.col("old_price")).alias("pct_change"),
+        F.try_divide(F.col("new_price") - F.col("old_price"), "old_price").alias("pct_change"),
         F.col("valid_from").alias("changed_at"),
     )
 

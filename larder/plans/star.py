@@ -135,13 +135,19 @@ class StarRefresh:
     def silver(self, spec: FeedSpec) -> DataFrame:
         job = f"{spec.name}_to_silver"
         path = self.path(STAR_TABLES[job])
+        schema = spec.silver_schema
+        drifted = spec.type_qty and spec.qty_col not in self.lines[spec.name].columns
+        if drifted:  # a feed without quantities reaches silver as it is
+            schema = T.StructType([field for field in spec.bronze_schema if field.name != spec.qty_col])
         if job not in self.counts:
             bronze = self.bronze(spec)
+            if drifted:
+                bronze = bronze.drop(spec.qty_col)
             rows_in = self._rows_out(f"{spec.name}_to_bronze")
             silver = to_silver(bronze, spec, self.on_error)
             rows_out = write_table(silver, path, [spec.date_col])
             self.counts[job] = (rows_in, rows_out)
-        return read_table(self.spark, path, spec.silver_schema)
+        return read_table(self.spark, path, schema)
 
     def dimension(self, name: str) -> DataFrame:
         natural, surrogate = DIMENSIONS[name]

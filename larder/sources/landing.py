@@ -6,8 +6,8 @@ line, then the feed's columns as delivered text. Feeds are never inferred or
 typed on the way in; an empty field is NULL, as a CSV reader gives it.
 
 Two ways in:
-  * :func:`read_landing_files` scans real files (CSV, JSON Lines or Parquet)
-    exactly one folder below the feed root.
+  * :func:`read_landing_files` scans CSV files exactly one folder below the
+    feed root, and :func:`read_landing_text` the lines of any text files there.
   * :func:`landed_lines` accepts a table of lines that already carries
     ``drop_folder`` and ``file_name`` (for example a landing inventory kept
     as Parquet), so the same jobs run over either.
@@ -15,17 +15,18 @@ Two ways in:
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.functions.text import blank_to_null
+from larder.functions.text import blank_to_null, is_blank
 from larder.specs import FeedSpec
 
 LINEAGE = ["drop_folder", "file_name"]
 
-_DEFAULT_GLOBS = {"csv": "*.csv", "json": "*.json*", "parquet": "*.parquet"}
-
 
 def landed_lines(lines: DataFrame, spec: FeedSpec, keep_lineage: bool = True) -> DataFrame:
     """Project a landed-lines table onto the feed's text columns.
@@ -42,41 +43,58 @@ def landed_lines(lines: DataFrame, spec: FeedSpec, keep_lineage: bool = True) ->
     return lines.select(*lineage, *cols)
 
 
+def _bare_path(root: str) -> str:
+    """The path without its scheme and host, as it occurs in every form of the path."""
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root.rstrip("/"))
+
+
+def _landed(read: DataFrame, root: str, *columns: F.Column) -> DataFrame:
+    """``columns`` of the files exactly one folder below ``root``, with folder and file name."""
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    below = F.split(F.substring_index(path, f"{_bare_path(root)}/", -1), "/")
+    names = [F.get(below, F.lit(0)).alias("drop_folder"), F.get(below, F.lit(1)).alias("file_name")]
+    return read.where(F.size(below) == 2).select(*names, *columns)
+
+
 def read_landing_files(
-    spark: SparkSession,
-    root: str,
-    schema: T.StructType,
-    fmt: str = "csv",
-    pattern: str | None = None,
-    check_header: bool = False,
+    spark: SparkSession, root: str, schema: T.StructType, pattern: str = "*.csv", check_header: bool = False
 ) -> DataFrame:
-    """Read every file one folder below ``root`` with a declared all-text schema.
+    """Read every CSV file one folder below ``root`` with a declared all-text schema.
 
-    CSV columns bind by position, as the header is only skipped; with
-    ``check_header=True`` a file whose header names differ from the schema
-    makes the read fail instead of being silently misread. JSON fields bind
-    by name. Files directly in ``root`` or two folders down are not read.
+    Columns bind by position: a file's first line that is not blank is its
+    header and only skipped, missing fields are NULL and further ones ignored.
+    With ``check_header=True`` a file whose header names differ from the schema
+    makes the read fail instead of being silently misread. Files directly in
+    ``root`` or deeper than one folder are not read.
     """
-    glob = f"{root.rstrip('/')}/*/{pattern or _DEFAULT_GLOBS[fmt]}"
-    reader = spark.read.schema(schema)
-    if fmt == "csv":
-        df = (
-            reader.option("header", True)
-            .option("enforceSchema", not check_header)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(glob)
-        )
-    elif fmt == "json":
-        df = reader.json(glob)
-    elif fmt == "parquet":
-        df = reader.parquet(glob)
-    else:
-        raise ValueError(f"unsupported landing format {fmt!r}")
-    path = F.col("_metadata.file_path")
-    return df.select(
-        F.regexp_extract(path, r"([^/]+)/[^/]+$", 1).alias("drop_folder"),
-        F.regexp_extract(path, r"([^/]+)$", 1).alias("file_name"),
-        *[blank_to_null(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
-          for f in schema.fields],
+    files = (
+        spark.read.schema(schema)
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", pattern)
+        .option("header", True)
+        .option("enforceSchema", not check_header)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(root)
     )
+    return _landed(files, root, *[blank_to_null(F.col(f.name)).alias(f.name) for f in schema.fields])
+
+
+def read_landing_text(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """Every line that is not blank of the files one folder below ``root``.
+
+    ``position`` orders the lines of a file, also of one read by several tasks.
+    """
+    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", pattern).text(root)
+    position = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+    return _landed(files, root, F.col("value").alias("line"), position.alias("position")).where(~is_blank("line"))
+
+
+def list_landing_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """Folder and name of every file one folder below ``root``.
+
+    Spark's scans pass over empty files, so the names come from its file index.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", pattern).load(root)
+    below = [unquote(path).rpartition(f"{_bare_path(root)}/")[2].split("/") for path in files.inputFiles()]
+    return spark.createDataFrame([names for names in below if len(names) == 2], "drop_folder string, file_name string")

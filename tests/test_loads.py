@@ -84,3 +84,22 @@ def test_forecast_beats_repeating_the_last_week(spark, small_tables):
     ours, naive, total, actual, least = rows.agg(error("forecast_units"), error("naive"), F.sum("forecast_units"), F.sum("units"), F.min("forecast_units")).first()
     assert least >= 0 and ours <= naive
     assert total == pytest.approx(actual, rel=0.7)
+
+
+def test_a_stock_feed_without_quantities_reaches_silver_unchanged(spark, scratch):
+    lines = spark.createDataFrame([("20250301", "a.csv", "1-3-2025", " Tea ", "S1")], "drop_folder string, file_name string, inventory_date string, product_name string, store_id string")
+    lines.write.parquet(f"{scratch}/stock_drops.parquet")
+    spark.createDataFrame([], LINES).write.parquet(f"{scratch}/sales_drops.parquet")
+    silver = star.inventory_to_silver(spark, scratch, dt.date(2025, 3, 2))
+    assert [r.asDict() for r in silver.collect()] == [
+        {"inventory_date": "1-3-2025", "product_name": " Tea ", "store_id": "S1", "load_date": dt.date(2025, 3, 2)}
+    ]
+
+
+def test_each_product_sits_at_the_nearest_cluster_mean(spark, small_tables):
+    clusters = insights.product_weekday_clusters(spark, small_tables)
+    shares = insights.weekday_shares(cleaning.valid_sales(spark, small_tables)).join(clusters, "product_name").toPandas()
+    means = shares.groupby("cluster")[insights.WEEKDAYS].mean()
+    for row in shares.itertuples():
+        far = ((means - [getattr(row, day) for day in insights.WEEKDAYS]) ** 2).sum(axis=1) ** 0.5
+        assert row.distance == pytest.approx(far.min(), abs=1e-9) and far[row.cluster] == pytest.approx(far.min(), abs=1e-9)
