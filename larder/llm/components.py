@@ -23,19 +23,22 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
     """
     spark = links.sparkSession
     down = lambda df: df.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    state, seen, turn = down(links.dropna()), None, 0
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    state, seen, turn = written(down(links.dropna()), "links"), None, 0
     while True:
         # Larger neighbours move to the smallest neighbour of each node ...
-        both = state.union(state.select("b", "a"))
+        both = state.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = down(large)
+        large = written(down(large), f"larger-{turn}")
         # ... then smaller neighbours, and the node itself, to the smallest of them.
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a")
-        state = down(small.select(F.col("b").alias("a"), F.col("m").alias("b")).union(small.select("a", F.col("m").alias("b"))))
-        state.write.parquet(f"{folder}/round-{turn}")
-        state = spark.read.parquet(f"{folder}/round-{turn}")
+        small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+        state = written(down(small), f"round-{turn}")
         now = tuple(state.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if now == seen:
             break

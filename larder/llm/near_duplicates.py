@@ -185,11 +185,14 @@ class _Checker:
         rows.withColumn("class", F.floor(F.log("n_shingles") / step)).write.parquet(f"{at}-rows")
         rows = spark.read.parquet(f"{at}-rows")
         largest = rows.groupBy("family", "component").agg(F.count("*").alias("n")).groupBy("family").agg(F.max(F.struct("n", "component")).alias("m"))
-        rows = rows.join(largest.select("family", F.col("m.component").alias("main")), "family")
+        rows.join(largest.select("family", F.col("m.component").alias("main")), "family").write.parquet(f"{at}-marked")
+        rows = spark.read.parquet(f"{at}-marked")
         ours = rows.where("component != main").withColumn("is_open", F.lit(True))
         theirs = rows.withColumn("class", F.explode(F.expr("sequence(class - 1, class + 1)"))).withColumn("is_open", F.lit(False))
         blocks = lambda: F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
         cells = ours.groupBy("family", "class").agg(blocks().alias("n_ours")).join(theirs.groupBy("family", "class").agg(blocks().alias("n_theirs")), ["family", "class"])
+        cells.write.parquet(f"{at}-cells")
+        cells = spark.read.parquet(f"{at}-cells")
         spot = lambda n: F.pmod(F.xxhash64("row"), F.col(n)).cast("int")
         every = lambda n: F.explode(F.expr(f"sequence(0, {n} - 1)"))
         columns = ["family", "class", "row", "component", "text_key", "is_open"]
@@ -281,6 +284,8 @@ def near_duplicate_groups(
 
     # Only postings whose texts are not all in one group yet can hold further links.
     labelled = prefix.join(groups, F.col("row") == F.col("node"), "left").select("posting", "row", F.coalesce("component", "row").alias("component"))
+    labelled.write.parquet(f"{folder}/labelled")
+    labelled = spark.read.parquet(f"{folder}/labelled")
     mixed = labelled.groupBy("posting").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("row").alias("b")).where("low != high")
     families = connected_components(labelled.join(mixed, "posting").select(F.col("row").alias("a"), "b"), f"{folder}/families")
     open_rows = families.select(F.col("node").alias("row"), F.col("component").alias("family")).join(labelled.select("row", "component").distinct(), "row")
