@@ -6,7 +6,7 @@ agree in a coordinate with a probability equal to their similarity, so similar
 texts agree in many. Texts are posted under each coordinate-value pair, and
 collisions are counted as in an inverted index:
 
-* **Prefix:** two texts that agree in ``MATCHES`` coordinates also meet under
+* **Prefix:** two texts that agree in enough coordinates also meet under
   one of their rarest postings, so each text is joined only under those.
   Values that very many texts share (stock phrases, licence lines) are skipped.
 * **Skip merging:** pairs inside a posting are not spelt out. Texts are first
@@ -16,13 +16,14 @@ collisions are counted as in an inverted index:
 
 Every link is confirmed on the full shingle sets. Exact copies of a set are
 folded into one before any comparison, so a set copied a million times costs as
-much as one. The chance that a pair at the threshold agrees in too few
-coordinates is below one in a million.
+much as one. How many coordinates have to agree follows from the threshold: the
+chance that a pair at it agrees in too few is below one in a million.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,8 @@ from larder.session import new_run_dir
 from larder.sources.tables import read_source
 
 COORDINATES = 32
-MATCHES = 16
+#: A pair at the threshold is missed with a chance below this.
+MISSED = 1e-6
 FILTER_BITS = 1 << 23
 #: A block of texts that one task compares with another block.
 BLOCK_TEXTS = 512
@@ -46,6 +48,16 @@ BLOCK_BYTES = 1 << 22
 _STEPS = np.random.default_rng(7).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 
 
+def needed_matches(percent: int) -> int:
+    """The most coordinates that can be asked to agree without missing more pairs than ``MISSED``; one at least."""
+    alike, fewer = percent / 100, 0.0
+    for n in range(COORDINATES):
+        fewer += comb(COORDINATES, n) * alike**n * (1 - alike) ** (COORDINATES - n)
+        if fewer >= MISSED:
+            return max(1, n)
+    return COORDINATES
+
+
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes (48 bits) of every text, and where each text's begin.
 
@@ -137,6 +149,7 @@ class _Checker:
 
     def __init__(self, texts: DataFrame, keys: DataFrame, size: int, percent: int, folder: str) -> None:
         self.texts, self.keys, self.size, self.percent, self.folder = texts, keys, size, percent, folder
+        self.matches = needed_matches(percent)
 
     def _needed(self, keys: DataFrame) -> DataFrame:
         """Each needed text once. A bitmap of fixed size keeps most others out of the shuffle."""
@@ -161,7 +174,7 @@ class _Checker:
         spark = pairs.sparkSession
         key_of = lambda c: self.keys.select(*[F.col(x).alias(y) for x, y in (("row", c), ("text_key", f"key_{c}"), ("n_shingles", f"n_{c}"), ("signature", f"s_{c}"))])
         agree = F.expr("aggregate(zip_with(s_a, s_b, (x, y) -> if(x = y, 1, 0)), 0, (n, x) -> n + x)")
-        alike = (100 * F.least("n_a", "n_b") >= self.percent * F.greatest("n_a", "n_b")) & (agree >= MATCHES)
+        alike = (100 * F.least("n_a", "n_b") >= self.percent * F.greatest("n_a", "n_b")) & (agree >= self.matches)
         pairs.join(key_of("a"), "a").join(key_of("b"), "b").where(alike).select("a", "b", "key_a", "key_b").write.parquet(f"{at}-pairs")
         pairs = spark.read.parquet(f"{at}-pairs")
         self._needed(pairs.select(F.explode(F.array("key_a", "key_b")).alias("text_key")).distinct()).write.parquet(f"{at}-texts")
@@ -258,6 +271,7 @@ def near_duplicate_groups(
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
+    matches = needed_matches(percent)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_key"))
     _sketch(rows, shingle_words).write.parquet(f"{folder}/sketches")
@@ -271,8 +285,8 @@ def near_duplicate_groups(
     shared = posted.groupBy("posting").agg(F.count("*").alias("texts")).where("texts > 1")
     # Postings that no other text shares come first in any prefix, so only what is left of it is joined.
     prefix = posted.join(shared, "posting").groupBy("row").agg(F.sum("texts").alias("weight"), F.array_sort(F.collect_list(F.struct("texts", "posting"))).alias("by_rarity"))
-    prefix = prefix.where(F.size("by_rarity") >= MATCHES)
-    prefix = prefix.select("row", "weight", F.explode(F.expr(f"slice(by_rarity, 1, size(by_rarity) - {MATCHES - 1})")).alias("p"))
+    prefix = prefix.where(F.size("by_rarity") >= matches)
+    prefix = prefix.select("row", "weight", F.explode(F.expr(f"slice(by_rarity, 1, size(by_rarity) - {matches - 1})")).alias("p"))
     prefix.select("row", "weight", "p.posting").write.parquet(f"{folder}/prefixes")
     prefix = spark.read.parquet(f"{folder}/prefixes")
 

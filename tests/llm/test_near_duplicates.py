@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+from math import comb
 
 from larder.llm.components import connected_components
-from larder.llm.near_duplicates import near_duplicate_groups
+from larder.llm.near_duplicates import COORDINATES, near_duplicate_groups, needed_matches
 from larder.session import new_run_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -80,3 +81,10 @@ def test_components_of_chains_stars_and_odd_links(spark):
     got = connected_components(spark.createDataFrame(links, "a long, b long"), new_run_dir(spark, "components"))
     rows = {r.node: r.component for r in got.collect()}
     assert rows == {i: 100 for i in range(100, 141)} | {i: 7 for i in range(7, 60)} | {200: 200, 300: 200}
+
+
+def test_pairs_at_any_threshold_are_hardly_ever_missed():
+    for percent in range(40, 101):
+        chance = [comb(COORDINATES, n) * (percent / 100) ** n * (1 - percent / 100) ** (COORDINATES - n) for n in range(needed_matches(percent))]
+        assert sum(chance) < 1e-6, percent
+    assert needed_matches(85) == 16
