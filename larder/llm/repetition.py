@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from larder.llm import textscan as ts
 from larder.sources.tables import read_source
 
-#: Largest share of characters that may lie in duplicated n-grams, by n. A short text
-#: that repeats its heading once stays well below.
-GRAM_LIMITS = {5: 0.40, 6: 0.39, 7: 0.38, 8: 0.37, 9: 0.36, 10: 0.35}
+#: Largest share of characters that may lie in duplicated n-grams, by n.
+GRAM_LIMITS = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
+#: Words in duplicated n-grams that any text may have on top, about a heading and its repeat.
+FREE_WORDS = 30
 #: Largest share of lines, and of characters, that may lie in duplicated lines.
 LINE_LIMIT = 0.35
 LINE_CHARS_LIMIT = 0.35
@@ -98,6 +99,7 @@ def measure(data: np.ndarray, bounds: np.ndarray, lengths: tuple[int, ...]) -> d
             out["n_repeat_words"] = ts.sums_by_text(covered, words.first)
         if n in lengths:
             out[f"dup_{n}gram_share"] = share(ts.sums_by_text(np.where(covered, chars, 0), words.first), word_chars)
+            out[f"dup_{n}gram_words"] = ts.sums_by_text(covered, words.first)
     return out
 
 
@@ -108,12 +110,14 @@ def repetition_coverage(
     gram_limits: Mapping[int, float] = GRAM_LIMITS,
     line_limit: float = LINE_LIMIT,
     line_chars_limit: float = LINE_CHARS_LIMIT,
+    free_words: int = FREE_WORDS,
 ) -> DataFrame:
     """Measure repetition in every text and say whether it stays within the limits.
 
     Returns one row per input row: the id, word and symbol counts, the share of
     characters in duplicated n-grams of each length and in duplicated lines,
-    and ``repetitive``. Words are cut at ASCII white space. A null or empty
+    and ``repetitive``. The n-gram limits hold for what repeats beyond the first
+    ``free_words`` words, so a short text may repeat its heading. Words are cut at ASCII white space. A null or empty
     text has counts of 0 and is not repetitive. Repeated rows each get their
     own result; other columns are ignored, whatever their names.
     """
@@ -122,19 +126,21 @@ def repetition_coverage(
     shares = ["dup_line_share", "dup_line_char_share", *(f"dup_{n}gram_share" for n in lengths)]
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, " + ", ".join([f"{c} bigint" for c in longs] + [f"{c} double" for c in shares])
+    schema = f"id {id_type}, " + ", ".join([f"{c} bigint" for c in longs] + [f"{c} double" for c in shares]) + ", repetitive boolean"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, data, bounds in ts.slices(batch.column("text")):
                 found = measure(data, bounds, lengths)
-                arrays = [pa.array(found[c]) for c in longs + shares]
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(low, high - low), *arrays], ["id", *longs, *shares])
-
-    over = (F.col("dup_line_share") > line_limit) | (F.col("dup_line_char_share") > line_chars_limit)
-    for n in lengths:
-        over |= F.col(f"dup_{n}gram_share") > gram_limits[n]
-    return rows.mapInArrow(run, schema).withColumn("repetitive", over).withColumnRenamed("id", id_col)
+                over = (found["dup_line_share"] > line_limit) | (found["dup_line_char_share"] > line_chars_limit)
+                for n in lengths:
+                    repeated = found[f"dup_{n}gram_words"]
+                    beyond = np.maximum(repeated - free_words, 0) / np.maximum(repeated, 1)
+                    over |= found[f"dup_{n}gram_share"] * beyond > gram_limits[n]
+                arrays = [*(pa.array(found[c]) for c in longs + shares), pa.array(over)]
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(low, high - low), *arrays], ["id", *longs, *shares, "repetitive"])
+
+    return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,3 +64,11 @@ def test_verdict_and_empty_table(table):
     got = repetition_coverage(table(rows, "doc_id long, text string"))
     assert sorted((str(r.doc_id), r.repetitive) for r in got.collect()) == [("1", False), ("2", True), ("None", False), ("None", False)]
     assert repetition_coverage(table(rows, "doc_id long, text string").limit(0)).count() == 0
+
+
+def test_a_repeated_heading_stays_and_a_repeated_passage_goes(table):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    heading, passage = words("h", 12), words("p", 150)
+    rows = [(1, f"{heading} {words('a', 60)} {heading}"), (2, f"{passage} {words('a', 700)} {passage}"), (3, f"{heading} {words('a', 976)} {heading}")]
+    got = repetition_coverage(table(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.repetitive for r in got} == {1: False, 2: True, 3: False}
