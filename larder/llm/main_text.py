@@ -6,7 +6,8 @@ finds it. How much each tag costs is learned from labelled pages, which are
 those that mark their content with an ``article`` or ``main`` element: tags
 usual inside content cost next to nothing, tags usual outside it a lot. Parts
 that are no text of their own anywhere (menus, forms, scripts, adverts, reader
-comments and the like) are left out first, inside the article too.
+comments and the like) are left out first, inside the article too, unless they
+hold an ``article`` or ``main`` element themselves.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +32,9 @@ TOKEN = re.compile(
 CONTENT = {"article", "main"}
 #: Elements that never hold main text; a header does inside an article.
 LEFT_OUT = {"nav", "footer", "aside", "form", "menu", "dialog", "select", "button", "svg", "object", "canvas", "header"}
-#: Words in a class, id or role that mark such parts.
-MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|nav\w*|menu|breadcrumbs?|sidebar|footer|comments?|replies|disqus|share|social|related|newsletter|subscribe|login)(?:$|[\s_-])",
-    re.I,
-)
+_MARK = r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|nav\w*|menu|breadcrumbs?|sidebar|footer|comments?|replies|disqus|share|social|related|newsletter|subscribe|login)"
+#: Whole names in a class, id or role that mark such parts; ``ad-banner`` does, ``has-sidebar`` says something else.
+MARKS = re.compile(rf"(?<!\S){_MARK}(?:[_-]{_MARK})*+(?!\S)", re.I)
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCKS = set(
@@ -42,42 +42,84 @@ BLOCKS = set(
     "header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements whose closing tag may be missing, and the tags before which they then end.
+_CELLS = {"tr", "tbody", "thead", "tfoot"}
+ENDED_BY = {
+    "p": BLOCKS - {"body", "html", "center", "summary", "figcaption"} | {"hr"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
+    "td": _CELLS | {"td", "th"}, "th": _CELLS | {"td", "th"}, "tr": _CELLS, "tbody": _CELLS - {"tr"}, "thead": _CELLS - {"tr"},
+}
 GAP = "gap"
 WORD_SCORE = 1.0
 #: A tag costs at least the first and at most the second.
 COSTS = (0.01, 3.0)
 
 
+def _ends(tags: list[re.Match]) -> list[int]:
+    """For every opening tag, the number of the tag that ends its element: its own closing tag, or the one before which it ends."""
+    ends, opened, places, blocks = [len(tags)] * len(tags), [], {}, []
+
+    def close(k: int) -> None:
+        at = opened.pop()
+        ends[at] = k
+        name = tags[at][3].lower()
+        places[name].pop()
+        if name in BLOCKS:
+            blocks.pop()
+
+    for k, tag in enumerate(tags):
+        name = (tag[3] or "").lower()
+        if not name or name in VOID and name != "hr":
+            continue
+        if tag[2]:
+            # A closing tag ends all that is open inside its element; one of an inline element ends no block.
+            place = places[name][-1] if places.get(name) else -1
+            if place >= 0 and (name in BLOCKS or not blocks or place > blocks[-1]):
+                while len(opened) > place:
+                    close(k)
+            continue
+        while blocks and name in ENDED_BY.get(tags[opened[blocks[-1]]][3].lower(), ()):
+            place = blocks[-1]
+            while len(opened) > place:
+                close(k)
+        if name not in VOID:
+            places.setdefault(name, []).append(len(opened))
+            if name in BLOCKS:
+                blocks.append(len(opened))
+            opened.append(k)
+    return ends
+
+
 def tokens(html: str) -> Iterator[tuple[str, str, bool]]:
     """(tag name, text, inside a content element) in page order; closing tags begin with a slash.
 
     Text has no tag name. A part that is left out yields one ``GAP``, which costs nothing.
     """
-    at, depth, skipped, nested = 0, 0, "", 0
-    for match in TOKEN.finditer(html):
-        if not skipped and match.start() > at:
+    tags = list(TOKEN.finditer(html))
+    ends = _ends(tags)
+    content = [0, *accumulate((t[3] or "").lower() in CONTENT and not t[2] for t in tags)]
+    at, depth, k = 0, 0, 0
+    while k < len(tags):
+        match = tags[k]
+        if match.start() > at:
             yield "", html[at : match.start()], depth > 0
         at = match.end()
-        name = (match[3] or "").lower()
+        name, k = (match[3] or "").lower(), k + 1
         if not name:
             continue
-        if skipped:
-            nested += (name == skipped) * (-1 if match[2] else 1)
-            if nested == 0:
-                skipped = ""
-            continue
         if name in CONTENT and match[2]:
             depth = max(0, depth - 1)
         if not match[2] and name not in VOID and name not in CONTENT | {"html", "body"}:
             marked = any(MARKS.search(next(filter(None, a.groups()), "")) for a in ATTRIBUTE.finditer(match[4])) if match[4] else False
-            if marked or (name in LEFT_OUT and not (name == "header" and depth)):
-                skipped, nested = name, 1
+            end = ends[k - 1]
+            if (marked or (name in LEFT_OUT and not (name == "header" and depth))) and content[end] == content[k]:
                 yield GAP, "", depth > 0
+                own = end < len(tags) and tags[end][2] == "/" and tags[end][3].lower() == name
+                k, at = end + own, len(html) if end == len(tags) else tags[end].end() if own else tags[end].start()
                 continue
         yield match[2] + name, "", depth > 0
         if name in CONTENT and not match[2]:
             depth += 1
-    if not skipped and at < len(html):
+    if at < len(html):
         yield "", html[at:], depth > 0
 
 

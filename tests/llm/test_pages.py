@@ -62,3 +62,20 @@ def test_main_text_leaves_out_everything_around_the_article(table):
         ("1", "A & B\nFirst bold words here.\nLast."), ("2", ""), ("3", ""), ("3", "just text")
     ]
     assert main_text.learn_costs(pages.limit(0)) == {}
+
+
+def test_main_text_survives_marked_wrappers_and_missing_closing_tags():
+    costs = dict.fromkeys(["p", "/p", "li", "/li", "ul", "/ul", "div", "/div", "article", "/article"], 0.1)
+    article = "<article><p>One two three.</p><p>Four five six.</p></article>"
+    whole = "One two three.\nFour five six."
+    for attributes in ("class='layout has-sidebar'", 'class="content no-comments"', "class=sidebar", "id='menu'"):
+        assert main_text.article_text(f"<div {attributes}>{article}</div>", costs) == whole, attributes
+    assert main_text.article_text(f"<form>{article}</form>", costs) == whole
+    pages = {
+        "<div><p>One two three.<p class=ad>Buy <b>now<p>Four five six.</div>": whole,
+        "<div><p>One two three.</p><div><p class='ad'>Buy now</div>Four five six.</div>": whole,
+        "<ul><li>One two three.<li class='promo'>Buy <ul><li>this<li>that</ul> now<li>Four five six.</ul>": whole,
+        "<div><div class='ad-banner'>Buy now<div>or later</div></div><p>One two three.</p></div>": "One two three.",
+    }
+    for page, text in pages.items():
+        assert main_text.article_text(page, costs) == text, page
