@@ -9,10 +9,10 @@ collisions are counted as in an inverted index:
 * **Prefix:** two texts that agree in enough coordinates also meet under
   one of their rarest postings, so each text is joined only under those.
   Values that very many texts share (stock phrases, licence lines) are skipped.
-* **Skip merging:** pairs inside a posting are not spelt out. Texts are first
-  compared with the most central text of each posting; groups that this joins
-  are skipped from then on. What is left over is compared block by block, and
-  only links that join two groups leave a task.
+* **Skip merging:** texts are first compared with the most central text of each
+  posting. Pairs that this joins are skipped from then on. For all others that
+  meet under a posting, the agreeing coordinates are counted inside the tasks,
+  and only pairs above the match threshold go on to be compared as texts.
 
 Every link is confirmed on the full shingle sets. Exact copies of a set are
 folded into one before any comparison, so a set copied a million times costs as
@@ -33,17 +33,14 @@ from pyspark.sql import functions as F
 
 from larder.llm import textscan as ts
 from larder.llm.components import connected_components
+from larder.llm.postings import crossing_pairs
+from larder.llm.shingles import by_text, confirmed_links, grouped_rows, one_of_each_set, set_identity, shingle_sets
 from larder.session import new_run_dir
 from larder.sources.tables import read_source
 
 COORDINATES = 32
 #: A pair at the threshold is missed with a chance below this.
 MISSED = 1e-6
-FILTER_BITS = 1 << 23
-#: A block of texts that one task compares with another block.
-BLOCK_TEXTS = 512
-BLOCK_SHINGLES = 500_000
-BLOCK_BYTES = 1 << 22
 
 _STEPS = np.random.default_rng(7).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 
@@ -58,44 +55,6 @@ def needed_matches(percent: int) -> int:
     return COORDINATES
 
 
-def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes (48 bits) of every text, and where each text's begin.
-
-    A text with words, but fewer than ``size``, has one shingle: all its words.
-    """
-    words = ts.find_words(data, bounds, ts.SPACED_WORDS, lower=True)
-    hashes = ts.word_hashes(words)
-    grams = np.zeros(len(hashes), dtype=np.uint64)
-    used = np.zeros(len(hashes), dtype=bool)
-    for n in range(1, size + 1):
-        whole = ts.whole_grams(words, n)
-        if n < size:
-            alone = words.first[:-1][words.counts == n]
-            whole = np.zeros(len(whole), dtype=bool)
-            whole[alone] = True
-        if whole.any():
-            at = np.flatnonzero(whole)
-            grams[at] = ts.mix(ts.gram_sums(hashes, n)[at] + np.uint64(n))
-            used[at] = True
-    text = words.text_of_word[used].astype(np.uint64)
-    shift = np.uint64(16)
-    keys = np.sort((text << np.uint64(48)) | (grams[used] >> shift))
-    if len(keys):
-        keys = keys[np.append(True, keys[1:] != keys[:-1])]
-    first = np.searchsorted(keys, np.arange(len(bounds), dtype=np.uint64) << np.uint64(48))
-    first[-1] = len(keys)
-    return keys & np.uint64((1 << 48) - 1), first
-
-
-def _by_text(op, values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Reduce the values of each text that has any; others get 0."""
-    out = np.zeros(len(first) - 1, dtype=np.uint64)
-    filled = first[1:] > first[:-1]
-    if filled.any():
-        out[filled] = op.reduceat(values, first[:-1][filled])
-    return out
-
-
 def _sketch(rows: DataFrame, size: int) -> DataFrame:
     """Row number, id, key of the text, number of shingles, identity of the set, signature."""
     id_type = rows.schema["id"].dataType.simpleString()
@@ -107,10 +66,9 @@ def _sketch(rows: DataFrame, size: int) -> DataFrame:
                 n = high - low
                 shingles, first = shingle_sets(data, bounds, size)
                 spread = ts.mix(shingles)
-                signature = np.stack([_by_text(np.minimum, spread * step, first) >> np.uint64(32) for step in _STEPS], axis=1)
+                signature = np.stack([by_text(np.minimum, spread * step, first) >> np.uint64(32) for step in _STEPS], axis=1)
                 signature = signature.astype(np.uint32).view(np.int32).ravel()
-                set_a = _by_text(np.add, spread, first).view(np.int64)
-                set_b = _by_text(np.add, ts.mix(spread + np.uint64(1)), first).view(np.int64)
+                set_a, set_b = set_identity(shingles, first)
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * COORDINATES), pa.array(signature))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(number, number + n)), batch.column("id").slice(low, n), batch.column("text_key").slice(low, n), pa.array(np.diff(first)), pa.array(set_a), pa.array(set_b), lists],
@@ -121,139 +79,17 @@ def _sketch(rows: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(run, f"row bigint, id {id_type}, text_key bigint, n_shingles bigint, set_a bigint, set_b bigint, signature array<int>")
 
 
-def _similar(pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs whose full shingle sets are similar enough."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low, high, data, bounds in ts.slices(batch.column("text_a")):
-                a, first_a = shingle_sets(data, bounds, size)
-                b, first_b = (np.zeros(0, dtype=np.uint64), np.zeros(1, dtype=np.int64))
-                for _, _, data, bounds in ts.slices(batch.column("text_b").slice(low, high - low), 1 << 40):
-                    b, first_b = shingle_sets(data, bounds, size)
-                count_a, count_b = np.diff(first_a), np.diff(first_b)
-                pair = np.concatenate([np.repeat(np.arange(high - low), count_a), np.repeat(np.arange(high - low), count_b)])
-                keys = np.sort((pair.astype(np.uint64) << np.uint64(48)) | np.concatenate([a, b]))
-                common = np.bincount((keys[1:][keys[1:] == keys[:-1]] >> np.uint64(48)).astype(np.int64), minlength=high - low)
-                good = pa.array((100 * common >= percent * (count_a + count_b - common)) & (common > 0))
-                yield pa.RecordBatch.from_arrays([batch.column(c).slice(low, high - low).filter(good) for c in ("a", "b")], ["a", "b"])
-
-    return pairs.mapInArrow(run, "a bigint, b bigint")
-
-
-class _Checker:
-    """Confirms candidate pairs: first by size and matching coordinates, then on the texts.
-
-    Only the texts that pairs need are read into the join.
-    """
-
-    def __init__(self, texts: DataFrame, keys: DataFrame, size: int, percent: int, folder: str) -> None:
-        self.texts, self.keys, self.size, self.percent, self.folder = texts, keys, size, percent, folder
-        self.matches = needed_matches(percent)
-
-    def _needed(self, keys: DataFrame) -> DataFrame:
-        """Each needed text once. A bitmap of fixed size keeps most others out of the shuffle."""
-        slot = F.col("text_key").bitwiseAND(FILTER_BITS - 1)
-        bit = F.expr(f"shiftleft(1L, cast((text_key & {FILTER_BITS - 1}) % 64 as int))")
-        packed = np.zeros(FILTER_BITS // 64, dtype=np.int64)
-        for cell, bits in keys.select((slot / 64).cast("int").alias("cell"), bit.alias("bit")).groupBy("cell").agg(F.bit_or("bit")).collect():
-            packed[cell] = bits
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            bitmap = np.unpackbits(packed.view(np.uint8), bitorder="little").view(bool)
-            for batch in batches:
-                passed = bitmap[batch.column("text_key").to_numpy() & (len(bitmap) - 1)]
-                _, once = np.unique(batch.column("text_key").to_numpy()[passed], return_index=True)
-                yield batch.take(pa.array(np.flatnonzero(passed)[once]))
-
-        some = self.texts.mapInArrow(run, "text string, text_key bigint").join(keys.distinct(), "text_key", "left_semi")
-        return some.groupBy("text_key").agg(F.first("text").alias("text"))
-
-    def links(self, pairs: DataFrame) -> DataFrame:
-        at = f"{self.folder}/links"
-        spark = pairs.sparkSession
-        key_of = lambda c: self.keys.select(*[F.col(x).alias(y) for x, y in (("row", c), ("text_key", f"key_{c}"), ("n_shingles", f"n_{c}"), ("signature", f"s_{c}"))])
-        agree = F.expr("aggregate(zip_with(s_a, s_b, (x, y) -> if(x = y, 1, 0)), 0, (n, x) -> n + x)")
-        alike = (100 * F.least("n_a", "n_b") >= self.percent * F.greatest("n_a", "n_b")) & (agree >= self.matches)
-        pairs.join(key_of("a"), "a").join(key_of("b"), "b").where(alike).select("a", "b", "key_a", "key_b").write.parquet(f"{at}-pairs")
-        pairs = spark.read.parquet(f"{at}-pairs")
-        self._needed(pairs.select(F.explode(F.array("key_a", "key_b")).alias("text_key")).distinct()).write.parquet(f"{at}-texts")
-        texts = spark.read.parquet(f"{at}-texts")
-        text_of = lambda c: texts.select(F.col("text_key").alias(f"key_{c}"), F.col("text").alias(f"text_{c}"))
-        pairs = pairs.join(text_of("a"), "key_a").join(text_of("b"), "key_b").select("a", "b", "text_a", "text_b")
-        _similar(pairs, self.size, self.percent).write.parquet(at)
-        return spark.read.parquet(at)
-
-    def links_within(self, rows: DataFrame) -> DataFrame:
-        """Links between different components of a family, enough to join all that belong together.
-
-        ``rows`` has row, family and component. The texts outside a family's
-        largest component are compared with all of the family whose size
-        allows it. Large families are cut into blocks, and each pair of blocks
-        is a task of its own, so no task holds more than two blocks.
-        """
-        at, spark = f"{self.folder}/links-within", rows.sparkSession
-        rows = rows.join(self.keys.select("row", "text_key", "n_shingles"), "row")
-        step = float(np.log(1.001 * 100 / self.percent))
-        rows.withColumn("class", F.floor(F.log("n_shingles") / step)).write.parquet(f"{at}-rows")
-        rows = spark.read.parquet(f"{at}-rows")
-        largest = rows.groupBy("family", "component").agg(F.count("*").alias("n")).groupBy("family").agg(F.max(F.struct("n", "component")).alias("m"))
-        rows.join(largest.select("family", F.col("m.component").alias("main")), "family").write.parquet(f"{at}-marked")
-        rows = spark.read.parquet(f"{at}-marked")
-        ours = rows.where("component != main").withColumn("is_open", F.lit(True))
-        theirs = rows.withColumn("class", F.explode(F.expr("sequence(class - 1, class + 1)"))).withColumn("is_open", F.lit(False))
-        blocks = lambda: F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
-        cells = ours.groupBy("family", "class").agg(blocks().alias("n_ours")).join(theirs.groupBy("family", "class").agg(blocks().alias("n_theirs")), ["family", "class"])
-        cells.write.parquet(f"{at}-cells")
-        cells = spark.read.parquet(f"{at}-cells")
-        spot = lambda n: F.pmod(F.xxhash64("row"), F.col(n)).cast("int")
-        every = lambda n: F.explode(F.expr(f"sequence(0, {n} - 1)"))
-        columns = ["family", "class", "row", "component", "text_key", "is_open"]
-        ours = ours.join(cells, ["family", "class"]).select(*columns, spot("n_ours").alias("i"), every("n_theirs").alias("j"))
-        theirs = theirs.join(cells, ["family", "class"]).select(*columns, spot("n_theirs").alias("j"), every("n_ours").alias("i")).select(*ours.columns)
-        self._needed(rows.select("text_key").distinct()).write.parquet(f"{at}-texts")
-        placed = ours.union(theirs).join(spark.read.parquet(f"{at}-texts"), "text_key")
-        placed.groupBy("family", "class", "i", "j").applyInArrow(_spanning_links(self.size, self.percent), "a bigint, b bigint").write.parquet(at)
-        return spark.read.parquet(at)
-
-
-def _spanning_links(size: int, percent: int):
-    """Compare the open texts of a block with its others; return links that join new groups."""
+def _alike(pairs: DataFrame, keys: DataFrame, percent: int, matches: int) -> DataFrame:
+    """Pairs that sizes and signatures allow to be similar, with the keys of their texts."""
+    key_of = lambda c: keys.select(*[F.col(x).alias(y) for x, y in (("row", c), ("text_key", f"key_{c}"), ("n_shingles", f"n_{c}"), ("signature", f"s_{c}"))])
+    agree = F.expr("aggregate(zip_with(s_a, s_b, (x, y) -> if(x = y, 1, 0)), 0, (n, x) -> n + x)")
+    alike = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (agree >= matches)
+    return pairs.join(key_of("a"), "a").join(key_of("b"), "b").where(alike).select("a", "b", "key_a", "key_b")
 
-    def run(block: pa.Table) -> pa.Table:
-        n = len(block)
-        row, component, is_open = (block.column(c).to_numpy() for c in ("row", "component", "is_open"))
-        shingles, first = [], [0]
-        for _, _, data, bounds in ts.slices(block.column("text"), BLOCK_BYTES):
-            some, at = shingle_sets(data, bounds, size)
-            shingles.append(some)
-            first.extend((at[1:] + first[-1]).tolist())
-        counts = np.diff(first)
-        values, code, seen = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
-        code = np.where(seen > 1, np.cumsum(seen > 1) - 1, -1)[code]
-        text = np.repeat(np.arange(n), counts)[code >= 0]
-        code = code[code >= 0]
-        order = np.argsort(code, kind="stable")
-        text, code = text[order], code[order]
-        ours, theirs = np.flatnonzero(is_open), np.flatnonzero(~is_open)
-        common = np.zeros((len(ours), len(theirs)), dtype=np.float32)
-        width = 4096
-        for low in range(0, int(code[-1]) + 1 if len(code) else 0, width):
-            some = slice(*np.searchsorted(code, [low, low + width]))
-            has = np.zeros((n, width), dtype=np.float32)
-            has[text[some], code[some] - low] = 1
-            common += has[ours] @ has[theirs].T
-        union = counts[ours][:, None] + counts[theirs][None, :] - common
-        linked = 100 * common.astype(np.int64) >= percent * union.astype(np.int64)
-        pairs, group = [], component.copy()
-        for i, near in zip(ours, linked):
-            for other in np.unique(group[theirs[near]]):
-                if other != group[i]:
-                    pairs.append((row[i], row[theirs[near & (group[theirs] == other)][0]]))
-                    group[group == other] = group[i]
-        return pa.table({c: pa.array([p[k] for p in pairs], pa.int64()) for k, c in enumerate("ab")})
 
-    return run
+def _agreeing(matches: int):
+    """Whether two signatures agree in enough coordinates."""
+    return lambda a, b: np.count_nonzero(a["signature"] == b["signature"], axis=1) >= matches
 
 
 def near_duplicate_groups(
@@ -276,8 +112,7 @@ def near_duplicate_groups(
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_key"))
     _sketch(rows, shingle_words).write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
-    one_set = ["n_shingles", "set_a", "set_b"]
-    classes = sketches.where("n_shingles > 0").groupBy(*one_set).agg(F.min("row").alias("class"))
+    classes = one_of_each_set(sketches)
     heads = sketches.join(classes.select(F.col("class").alias("row")), "row")
 
     posted = heads.select("row", F.posexplode("signature").alias("at", "value"))
@@ -290,29 +125,24 @@ def near_duplicate_groups(
     prefix.select("row", "weight", "p.posting").write.parquet(f"{folder}/prefixes")
     prefix = spark.read.parquet(f"{folder}/prefixes")
 
-    check = _Checker(rows.select("text", "text_key"), heads.select("row", "text_key", "n_shingles", "signature"), shingle_words, percent, folder)
+    texts, keys = rows.select("text", "text_key"), heads.select("row", "text_key", "n_shingles", "signature")
     centres = prefix.groupBy("posting").agg(F.max(F.struct("weight", "row")).alias("c"), F.count("*").alias("n")).where("n > 1")
     pairs = prefix.join(centres.select("posting", F.col("c.row").alias("b")), "posting").where("row != b")
-    links = check.links(pairs.select(F.least("row", "b").alias("a"), F.greatest("row", "b").alias("b")).distinct())
+    pairs = _alike(pairs.select(F.least("row", "b").alias("a"), F.greatest("row", "b").alias("b")).distinct(), keys, percent, matches)
+    links = confirmed_links(pairs, texts, shingle_words, percent, f"{folder}/central")
     groups = connected_components(links, f"{folder}/groups-1")
 
     # Only postings whose texts are not all in one group yet can hold further links.
     labelled = prefix.join(groups, F.col("row") == F.col("node"), "left").select("posting", "row", F.coalesce("component", "row").alias("component"))
     labelled.write.parquet(f"{folder}/labelled")
     labelled = spark.read.parquet(f"{folder}/labelled")
-    mixed = labelled.groupBy("posting").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("row").alias("b")).where("low != high")
-    families = connected_components(labelled.join(mixed, "posting").select(F.col("row").alias("a"), "b"), f"{folder}/families")
-    open_rows = families.select(F.col("node").alias("row"), F.col("component").alias("family")).join(labelled.select("row", "component").distinct(), "row")
-    links = links.union(check.links_within(open_rows))
+    mixed = labelled.groupBy("posting").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    labelled.join(mixed.select("posting"), "posting").join(keys.select("row", "signature"), "row").write.parquet(f"{folder}/mixed")
+    pairs = crossing_pairs(spark.read.parquet(f"{folder}/mixed"), _agreeing(matches))
+    links = links.union(confirmed_links(_alike(pairs, keys, percent, matches), texts, shingle_words, percent, f"{folder}/crossing"))
     groups = connected_components(links, f"{folder}/groups-2")
 
-    members = sketches.join(classes, one_set, "left").select("row", "id", "n_shingles", F.coalesce("class", "row").alias("class"))
-    members = members.join(groups, F.col("class") == F.col("node"), "left").select("row", "id", "n_shingles", F.coalesce("component", "class").alias("component"))
-    first = members.groupBy("component").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row")).alias("head"))
-    out = members.join(first, "component").select(
-        "id", "n_shingles", F.col("head.id").alias("component_id"), (F.col("row") == F.col("head.row")).alias("kept")
-    )
-    return out.withColumnRenamed("id", id_col)
+    return grouped_rows(sketches, classes, groups).withColumnRenamed("id", id_col)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
