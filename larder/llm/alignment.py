@@ -40,6 +40,7 @@ BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: With more distinct pairs than this, counts are joined instead of being sent to every task.
 MOST_PAIRS = 1 << 24
+LINKS_AT_ONCE = 1 << 19
 COUNT_BLOCK = 1 << 16
 TREE_WIDTH = 16
 _SEPARATORS = ",|;"
@@ -248,9 +249,15 @@ def align_texts(docs: DataFrame, definitions: tuple[bytes, bytes], id_col: str =
     return rows.mapInArrow(run, f"id {id_type}, row bigint, n_a bigint, n_b bigint, groups string, links array<int>").withColumnRenamed("id", id_col)
 
 
-def _list_values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The values of a list column, and how many each row has."""
-    return column.flatten().to_numpy(zero_copy_only=False), np.diff(column.offsets.to_numpy())
+def _with_links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Runs of rows with about ``LINKS_AT_ONCE`` links, the links, and how many each row has."""
+    for batch in batches:
+        ends, low = batch.column("links").offsets.to_numpy(), 0
+        while low < len(batch):
+            high = max(low + 1, int(np.searchsorted(ends, ends[low] + LINKS_AT_ONCE, side="right")) - 1)
+            some = batch.slice(low, high - low)
+            yield some.drop_columns(["links"]), some.column("links").flatten().to_numpy(zero_copy_only=False), np.diff(ends[low : high + 1])
+            low = high
 
 
 def _tallies(aligned: DataFrame) -> DataFrame:
@@ -265,9 +272,9 @@ def _tallies(aligned: DataFrame) -> DataFrame:
             every, at = np.unique(np.concatenate([pairs, some]), return_inverse=True)
             return every, np.bincount(at, np.concatenate([counts, n]), len(every)).astype(np.int64)
 
-        for batch in batches:
-            waiting.append(_list_values(batch.column("links"))[0])
-            if sum(map(len, waiting)) > 1 << 21:
+        for _, links, _ in _with_links(batches):
+            waiting.append(links)
+            if sum(map(len, waiting)) > 4 * LINKS_AT_ONCE:
                 pairs, counts = merged()
                 waiting = []
         pairs, counts = merged()
@@ -328,12 +335,11 @@ def link_strengths(aligned: DataFrame, tables: str, width: int, most_pairs: int
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, counts, best = shared.value
-        for batch in batches:
-            pairs, n = _list_values(batch.column("links"))
+        for rows, pairs, n in _with_links(batches):
             found = counts[numbers.look_up(pairs)]
             first = np.append(0, np.cumsum(n))
             sums = (ts.sums_by_text(v, first) for v in (found == best[pairs % width], found))
-            yield pa.RecordBatch.from_arrays([*batch.drop_columns(["links"]).columns, pa.array(n.astype(np.int64)), *map(pa.array, sums)], [*batch.drop_columns(["links"]).schema.names, "n_links", "n_best", "count_sum"])
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(n.astype(np.int64)), *map(pa.array, sums)], [*rows.schema.names, "n_links", "n_best", "count_sum"])
 
     kept = aligned.drop("links")._jdf.schema().toDDL()
     return aligned.mapInArrow(run, f"{kept}, n_links bigint, n_best bigint, count_sum bigint")

@@ -15,9 +15,10 @@ only sets that meet there are compared:
 4. The groups left are expanded, and pairs of members are verified on the whole
    texts.
 
-First each group meets only the one with the most frequent prefix of each list,
-typically the original of many edited copies. What this joins is not compared
-again.
+Most lists hold two sets that meet by chance; these are settled by sums over the
+list. In a longer one, each group first meets only the one with the most frequent
+prefix, typically the original of many edited copies. What this joins is not
+compared again.
 """
 
 from __future__ import annotations
@@ -166,16 +167,17 @@ def similar_text_groups(
 
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_key"))
-    sketches = written(_sketch(rows, words, percent, count_levels(rows, words)), "sketches")
+    weight = F.expr("aggregate(prefix, 0L, (sum, x) -> sum + shiftright(x, 40)) / greatest(size(prefix), 1)")
+    sketches = _sketch(rows, words, percent, count_levels(rows, words))
+    sketches = written(sketches.select("*", F.xxhash64("prefix").alias("prefix_key"), weight.alias("weight")), "sketches")
     classes = one_of_each_set(sketches)
 
     # A set so small that one n-gram more or less is too much difference has no partner but its copies.
-    roomy = sketches.where(f"100 * n_shingles >= {percent} * (n_shingles + 1)")
-    heads = roomy.join(classes.select(F.col("class").alias("row")), "row")
-    weight = F.expr("aggregate(prefix, 0L, (sum, x) -> sum + shiftright(x, 40)) / size(prefix)")
-    heads = written(heads.select("row", "text_key", F.col("n_shingles").alias("size"), F.xxhash64("prefix").alias("prefix_key"), weight.alias("weight"), *ALL_BITS, "prefix"), "heads")
+    roomy = sketches.where(f"100 * n_shingles >= {percent} * (n_shingles + 1)").drop("id", "set_a", "set_b", "prefix").withColumnRenamed("n_shingles", "size")
+    heads = written(roomy.join(classes.select(F.col("class").alias("row")), "row"), "heads")
     bits = [*[F.bit_and(a).alias(a) for a in ALL_BITS], *[F.bit_or(a).alias(b) for a, b in zip(ALL_BITS, ANY_BITS)]]
-    groups = written(heads.groupBy("size", "prefix_key").agg(F.min("row").alias("group"), F.max("weight").alias("weight"), *bits), "prefix-groups")
+    groups = heads.groupBy("size", "prefix_key").agg(F.min("row").alias("group"), F.count("*").alias("members"), F.max("weight").alias("weight"), *bits)
+    groups = written(groups, "prefix-groups")
     members = heads.join(groups.select("size", "prefix_key", "group"), ["size", "prefix_key"])
     own_bits = [F.col(a).alias(b) for a, b in zip(ALL_BITS, ANY_BITS)]
     members = written(members.select("row", "group", "text_key", "size", F.lit(0).cast("bigint").alias("place"), *ALL_BITS, *own_bits), "members")
@@ -185,16 +187,24 @@ def similar_text_groups(
         pairs = pairs.join(keys.toDF("a", "key_a"), "a").join(keys.toDF("b", "key_b"), "b")
         return confirmed_links(pairs, texts, words, percent, f"{folder}/{name}")
 
-    listed = heads.join(groups.select(F.col("group").alias("row")), "row").select(F.col("row").alias("group"), F.posexplode("prefix").alias("place", "posting"))
-    listed = written(listed.withColumn("place", F.col("place").cast("bigint")), "listed")
-    shared = listed.groupBy("posting").agg(F.count("*").alias("n")).where("n > 1").select("posting")
-    listed = written(listed.join(shared, "posting").join(groups.drop("prefix_key"), "group").select("posting", "group", "weight", *PAYLOAD), "shared")
+    listed = sketches.select(F.col("row").alias("group"), F.col("n_shingles").alias("size"), "prefix").join(groups.select("group"), "group")
+    listed = written(listed.select("group", "size", F.posexplode("prefix").alias("place", "posting")), "listed")
+    facts = [F.count("*").alias("n"), F.min("group").alias("a"), F.max("group").alias("b"), F.min("size").alias("low"), F.max("size").alias("high"), F.min(F.col("size") - F.col("place")).alias("common")]
+    lists = written(listed.groupBy("posting").agg(*facts).where("n > 1"), "lists")
 
-    # The more frequent a group's prefix, the less it holds that is its own.
+    # A list of two is a pair by itself: its sums tell whether the two can be similar.
+    two = lists.where(f"n = 2 and 100 * low >= {percent} * high and 100 * common >= {percent} * (low + high - common)").select("a", "b").distinct()
+    side = lambda name, key: groups.select(F.col("group").alias(key), F.struct("size", F.lit(0).alias("place"), "members", *ALL_BITS, *ANY_BITS).alias(name))
+    two = two.join(side("p", "a"), "a").join(side("q", "b"), "b").where(_may_be_similar_sql(percent))
+    two = written(two.select("a", "b", F.expr("p.members + q.members > 2").alias("has_more")), "lists-of-two")
+
+    # In longer lists, all first meet the group with the most frequent prefix: it holds the least that is its own.
+    listed = listed.withColumn("place", F.col("place").cast("bigint")).drop("size").join(lists.where("n > 2").select("posting"), "posting")
+    listed = written(listed.join(groups.drop("prefix_key", "members"), "group").select("posting", "group", "weight", *PAYLOAD), "longer-lists")
     centres = listed.groupBy("posting").agg(F.max(F.struct("weight", "group", *PAYLOAD)).alias("q"))
     near = listed.select("posting", F.struct("group", *PAYLOAD).alias("p")).join(centres, "posting").where("p.group != q.group").where(_may_be_similar_sql(percent))
     near = near.select(F.least("p.group", "q.group").alias("a"), F.greatest("p.group", "q.group").alias("b"))
-    links = linked(near.union(members.where("row != group").select("group", "row")).distinct(), "central")
+    links = linked(near.union(two.select("a", "b")).union(members.where("row != group").select("group", "row")).distinct(), "central")
     known = connected_components(links, f"{folder}/components-1")
 
     # What is not joined yet: first pairs of groups, then pairs of their members.
@@ -202,9 +212,9 @@ def similar_text_groups(
     members = written(members, "labelled-members")
     whole = F.expr("if(min(component) = max(component), min(component), -1 - group)").alias("component")
     state = written(members.groupBy("group").agg(whole), "labelled-groups")
-    pairs = crossing_pairs(written(listed.join(state, "group").withColumnRenamed("group", "row"), "labelled"), _may_be_similar(percent))
-    pairs = pairs.union(state.where("component < 0").select("group", "group"))
-    pairs = pairs.select(F.xxhash64("a", "b").alias("posting"), F.explode(F.array_distinct(F.array("a", "b"))).alias("group"))
+    pairs = crossing_pairs(written(listed.drop("weight").join(state, "group").withColumnRenamed("group", "row"), "labelled"), _may_be_similar(percent))
+    pairs = pairs.union(two.where("has_more").select("a", "b")).union(state.where("component < 0").select("group", "group"))
+    pairs = pairs.select(F.xxhash64("a", "b").alias("posting"), F.explode(F.array_distinct(F.array("a", "b"))).alias("group")).distinct()
     pairs = crossing_pairs(written(pairs.join(members, "group").drop("group"), "expanded"), _may_be_similar(percent))
     links = links.union(linked(pairs, "crossing"))
     return grouped_rows(sketches, classes, connected_components(links, f"{folder}/components-2")).withColumnRenamed("id", id_col)

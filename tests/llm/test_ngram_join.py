@@ -12,10 +12,10 @@ from larder.llm.ngram_join import document_ngram_groups, prefix_length, similar_
 DOCS = "doc_id long, text string, row long, component long"
 
 
-@pytest.mark.parametrize("block", [4096, 3])
-def test_groups_equal_a_comparison_of_all_pairs(table, monkeypatch, block):
+@pytest.mark.parametrize("block, words, percent", [(4096, 3, 90), (3, 1, 70)])
+def test_groups_equal_a_comparison_of_all_pairs(table, monkeypatch, block, words, percent):
     monkeypatch.setattr(postings, "BLOCK_ROWS", block)
-    for rows, words, percent in ((made_texts(), 3, 90), (stock_phrase_texts(), 3, 90), (stock_phrase_texts(), 1, 70)):
+    for rows in (made_texts(), stock_phrase_texts()):
         got = similar_text_groups(table([(i, t, 5, 5) for i, t in rows], DOCS), words, percent).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == groups_by_all_pairs(rows, words, percent)
         assert all(r.kept == (r.doc_id == r.component_id) for r in got)
