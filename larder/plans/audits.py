@@ -6,7 +6,7 @@ with them, so the people who send the feeds can be told what to fix.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.dates import DAY_FIRST_SHAPE, parse_month_first
@@ -17,6 +17,8 @@ from larder.sources.tables import read_source
 from larder.specs import INVENTORY, REJECT_REASONS, SALES
 
 FEED_TABLES = {"sales": ("sales_drops", SALES), "inventory": ("stock_drops", INVENTORY)}
+#: The values of a delivered line, named alike for all feeds.
+LINE = ["business_date", "product_name", "store_id", "quantity"]
 
 
 def _feed_lines(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
@@ -44,6 +46,30 @@ def duplicate_file_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame
     return out
 
 
+def load_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines added to or removed from a file when it was delivered again, with their number of copies.
+
+    Every delivery is compared with the one before it. Copies of a line are
+    counted per delivery; each count is set against the next delivery's with
+    the opposite sign, so one sum per line shows the difference and no
+    delivery is joined to another.
+    """
+    out = None
+    for feed, (_, spec) in FEED_TABLES.items():
+        line = [F.col(c).alias(name) for c, name in zip([spec.date_col, spec.product_col, spec.store_col, spec.qty_col], LINE)]
+        lines = _feed_lines(spark, tables_dir, feed).select(F.lit(feed).alias("feed"), "file_name", "drop_folder", *line)
+        out = lines if out is None else out.unionByName(lines)
+    deliveries = Window.partitionBy("feed", "file_name").orderBy("drop_folder")
+    folders = out.select("feed", "file_name", "drop_folder").distinct()
+    folders = folders.withColumn("previous_folder", F.lag("drop_folder").over(deliveries)).withColumn("next_folder", F.lead("drop_folder").over(deliveries))
+    again = folders.where("previous_folder is not null or next_folder is not null")
+    counts = out.join(again, ["feed", "file_name", "drop_folder"]).groupBy("feed", "file_name", "previous_folder", "drop_folder", "next_folder", *LINE).agg(F.count("*").alias("n"))
+    now = counts.where("previous_folder is not null").select("feed", "file_name", "previous_folder", "drop_folder", *LINE, "n")
+    before = counts.where("next_folder is not null").select("feed", "file_name", F.col("drop_folder").alias("previous_folder"), F.col("next_folder").alias("drop_folder"), *LINE, (-F.col("n")).alias("n"))
+    changes = now.unionByName(before).groupBy("feed", "file_name", "previous_folder", "drop_folder", *LINE).agg(F.sum("n").alias("n")).where("n != 0")
+    return changes.withColumn("change", F.when(F.col("n") > 0, "added").otherwise("removed")).withColumn("copies", F.abs("n")).drop("n")
+
+
 def repeated_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales lines repeated inside one delivered file, with their copy count.
 
@@ -298,3 +324,21 @@ SELECT raw_name, normalized,
        occurrences
 FROM keyed WHERE normalized IS NOT NULL
 """
+
+LOAD_DIFFERENCE_SQL = """
+WITH l AS (
+  SELECT 'sales' AS feed, file_name, drop_folder, sale_date AS business_date, product_name, store_id, quantity_sold AS quantity FROM sales_drops
+  UNION ALL SELECT 'inventory', file_name, drop_folder, inventory_date, product_name, store_id, inventory_qty FROM stock_drops
+), f AS (
+  SELECT feed, file_name, drop_folder, lag(drop_folder) OVER (PARTITION BY feed, file_name ORDER BY drop_folder) AS previous_folder
+  FROM (SELECT DISTINCT feed, file_name, drop_folder FROM l)
+), pairs AS (SELECT * FROM f WHERE previous_folder IS NOT NULL),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY feed, file_name, drop_folder, business_date, product_name, store_id, quantity) AS copy FROM l),
+later AS (SELECT p.feed, p.file_name, previous_folder, p.drop_folder, business_date, product_name, store_id, quantity, copy
+          FROM pairs p JOIN numbered n ON n.feed = p.feed AND n.file_name = p.file_name AND n.drop_folder = p.drop_folder),
+earlier AS (SELECT p.feed, p.file_name, previous_folder, p.drop_folder, business_date, product_name, store_id, quantity, copy
+            FROM pairs p JOIN numbered n ON n.feed = p.feed AND n.file_name = p.file_name AND n.drop_folder = p.previous_folder)
+SELECT * EXCLUDE (copy), 'added' AS change, count(*) AS copies FROM (SELECT * FROM later EXCEPT SELECT * FROM earlier) GROUP BY ALL
+UNION ALL
+SELECT * EXCLUDE (copy), 'removed' AS change, count(*) AS copies FROM (SELECT * FROM earlier EXCEPT SELECT * FROM later) GROUP BY ALL
+"""

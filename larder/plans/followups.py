@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from larder.operators.validate import clean_feed, valid_rows
 from larder.plans.cleaning import SALES_DELIVERY_DEDUP_SQL, VALID_SALES_SQL, sales_delivery_dedup, valid_sales
 from larder.plans.products import PRICE_CHANGES_SQL, price_changes
+from larder.plans.stock import DAILY_STOCK_LEVELS_SQL, daily_stock_levels
 from larder.sources.landing import landed_lines
 from larder.specs import SALES
 
@@ -27,10 +28,14 @@ def sales_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("share_known", F.try_divide("units_known", "units_final"))
 
 
+def _store_key(store: str) -> F.Column:
+    """Store ids as the silence report tells them apart: without padding and case."""
+    return F.upper(F.btrim(store, F.lit(" \t")))
+
+
 def store_silence_report(spark: SparkSession, tables_dir: str, min_days: int = 3) -> DataFrame:
     """Runs of at least ``min_days`` days without a line of a store, from its first sale to the feed's last day."""
-    store = F.upper(F.btrim("store_id", F.lit(" \t")))
-    days = valid_sales(spark, tables_dir).select(store.alias("store_id"), "sale_date").where("store_id != ''").distinct()
+    days = valid_sales(spark, tables_dir).select(_store_key("store_id").alias("store_id"), "sale_date").where("store_id != ''").distinct()
     last_day = days.agg(F.max("sale_date").alias("last_day"))
     next_day = F.lead("sale_date").over(Window.partitionBy("store_id").orderBy("sale_date"))
     gaps = days.withColumn("next_day", next_day).join(F.broadcast(last_day)).select(
@@ -63,6 +68,39 @@ def price_change_impact(spark: SparkSession, tables_dir: str, days: int = 28) ->
     )
 
 
+def stockouts(levels: DataFrame) -> DataFrame:
+    """Periods without stock per store and product, from the first level at or below zero to the day before the next above."""
+    pair = Window.partitionBy("store_id", "product_name").orderBy("inventory_date")
+    last_day = levels.agg(F.max("inventory_date").alias("last_day"))
+    is_out = F.col("qty_on_hand") <= 0
+    turns = levels.withColumn("is_out", is_out).withColumn("was_out", F.coalesce(F.lag(is_out).over(pair), F.lit(False))).where("is_out != was_out")
+    periods = turns.withColumn("refilled", F.lead("inventory_date").over(pair)).where("is_out").join(F.broadcast(last_day))
+    return periods.select("store_id", "product_name", F.col("inventory_date").alias("stockout_start"), F.coalesce(F.date_sub("refilled", 1), "last_day").alias("stockout_end"))
+
+
+def overlapping(left: DataFrame, right: DataFrame, key: str, left_days: tuple[str, str], right_days: tuple[str, str], bin_days: int = 32) -> DataFrame:
+    """Pairs of periods with the same key that share a day, each pair once.
+
+    Periods are listed under every stretch of ``bin_days`` days that they touch
+    and joined by key and stretch, so long periods meet without comparing all
+    with all. A pair is reported in the stretch where the later one begins.
+    """
+    number = lambda day: F.floor(F.unix_date(day) / bin_days)
+    in_bins = lambda df, days: df.withColumn("bin", F.explode(F.sequence(number(days[0]), number(days[1]))))
+    shared = (F.col(left_days[0]) <= F.col(right_days[1])) & (F.col(right_days[0]) <= F.col(left_days[1]))
+    both = in_bins(left, left_days).join(in_bins(right, right_days), [key, "bin"]).where(shared)
+    return both.where(F.col("bin") == number(F.greatest(left_days[0], right_days[0]))).drop("bin")
+
+
+def silence_stockout_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stockouts during which their store sent no sales, so that lost sales can't be judged from them."""
+    empty = stockouts(daily_stock_levels(spark, tables_dir)).withColumn("store", _store_key("store_id"))
+    silent = store_silence_report(spark, tables_dir).select(F.col("store_id").alias("store"), "gap_start", "gap_end")
+    found = overlapping(empty, silent, "store", ("stockout_start", "stockout_end"), ("gap_start", "gap_end"))
+    days = F.datediff(F.least("stockout_end", "gap_end"), F.greatest("stockout_start", "gap_start")) + 1
+    return found.select("store_id", "product_name", "stockout_start", "stockout_end", "gap_start", "gap_end", days.alias("overlap_days"))
+
+
 # Reference SQL (DuckDB dialect) over the raw tables.
 
 SALES_RESTATEMENT_SQL = f"""
@@ -94,3 +132,19 @@ SELECT c.product_name, c.version, change_date, old_price, new_price,
        CASE WHEN units_before > 0 THEN (units_after - units_before) / units_before END AS unit_change
 FROM c LEFT JOIN ({VALID_SALES_SQL}) s ON s.product_name = c.product_name GROUP BY ALL
 """
+
+SILENCE_STOCKOUT_OVERLAP_SQL = f"""
+WITH l AS (SELECT store_id, product_name, inventory_date AS day, qty_on_hand AS qty FROM ({DAILY_STOCK_LEVELS_SQL})),
+starts AS (
+  SELECT * FROM l WHERE qty <= 0 AND coalesce((SELECT arg_max(p.qty, p.day) FROM l p WHERE p.store_id = l.store_id
+    AND p.product_name = l.product_name AND p.day < l.day), 1) > 0
+), o AS (
+  SELECT s.store_id, s.product_name, s.day AS stockout_start,
+         coalesce((SELECT min(n.day) - 1 FROM l n WHERE n.store_id = s.store_id AND n.product_name = s.product_name
+                   AND n.day > s.day AND n.qty > 0), (SELECT max(day) FROM l))::DATE AS stockout_end FROM starts s
+)
+SELECT o.*, g.gap_start, g.gap_end,
+       (least(stockout_end, gap_end) - greatest(stockout_start, gap_start) + 1)::INT AS overlap_days
+FROM o JOIN ({STORE_SILENCE_REPORT_SQL}) g ON upper(trim(o.store_id, ' ' || chr(9))) = g.store_id
+ AND stockout_start <= gap_end AND gap_start <= stockout_end
+"""

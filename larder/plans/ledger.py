@@ -16,20 +16,25 @@ PAIR = ["store_id", "product_name"]
 _ORDER = ["event_ts", "event_id"]
 
 
-def ledger_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Events that move or count stock, with ``moved`` units and the level before and after each.
-
-    The level after an event is the last counted quantity plus what moved
-    since. Both come from running values over one sort per store and product.
-    """
+def shelf_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events that move or count stock, with the units that each moved."""
     qty = F.col("qty").cast("bigint")
     moved = F.when(F.col("event_type") == "sale", -qty).when(F.col("event_type") == "count", 0).otherwise(qty)
-    events = (
+    return (
         unique_events(spark, tables_dir)
         .where(F.col("event_type").isin("sale", "return", "restock", "count"))
         .where("store_id is not null and product_name is not null and qty is not null")
         .select(*_ORDER, "store_id", trim_spaces("product_name").alias("product_name"), "event_type", "qty", moved.alias("moved"))
     )
+
+
+def ledger_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events that move or count stock, with ``moved`` units and the level before and after each.
+
+    The level after an event is the last counted quantity plus what moved
+    since. Both come from running values over one sort per store and product.
+    """
+    events = shelf_events(spark, tables_dir)
     until_now = Window.partitionBy(*PAIR).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
     before = until_now.rowsBetween(Window.unboundedPreceding, -1)
     is_count = F.col("event_type") == "count"
@@ -68,6 +73,36 @@ def shelf_count_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def restock_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each restock between two counts with nothing but sales around it: booked against counted units.
+
+    Sales, by far most events, are only summed: within each day, and over days
+    from one row a day. The few other events of a shelf are then lined up, and
+    a count, a restock and a count in a row are one check.
+    """
+    day = [*PAIR, "day"]
+    events = shelf_events(spark, tables_dir).withColumn("day", F.to_date("event_ts")).withColumn("sold", F.expr("if(event_type = 'sale', -moved, 0)"))
+    earlier = Window.partitionBy(*PAIR).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy(*day).agg(F.sum("sold").alias("sold_today")).select(*day, F.coalesce(F.sum("sold_today").over(earlier), F.lit(0)).alias("sold_before"))
+    today = Window.partitionBy(*day).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    others = events.withColumn("sold", F.sum("sold").over(today)).where("event_type != 'sale'").join(days, day)
+    line = Window.partitionBy(*PAIR).orderBy(*_ORDER)
+    event = F.struct("event_type", "event_id", "qty", (F.col("sold") + F.col("sold_before")).alias("sold"))
+    found = others.select(*PAIR, event.alias("last"), F.lag(event, 1).over(line).alias("restock"), F.lag(event, 2).over(line).alias("first"))
+    sold = F.col("last.sold") - F.col("first.sold")
+    counted = F.col("last.qty") - F.col("first.qty") + sold
+    return found.where("last.event_type = 'count' and restock.event_type = 'restock' and first.event_type = 'count'").select(
+        F.col("first.event_id").alias("first_count_id"),
+        F.col("restock.event_id").alias("restock_id"),
+        F.col("last.event_id").alias("last_count_id"),
+        *PAIR,
+        sold.alias("sold_units"),
+        F.col("restock.qty").alias("booked_units"),
+        counted.alias("counted_units"),
+        (counted - F.col("restock.qty")).alias("difference"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over the raw tables: each event looks up the last count itself.
 
 _LEDGER_SQL = f"""
@@ -111,3 +146,16 @@ SHELF_COUNT_VARIANCE_SQL = f"""
 )
 SELECT *, (counted_qty - expected_level)::BIGINT AS variance FROM found
 """
+
+RESTOCK_CHECKS_SQL = f"""
+{_LEDGER_SQL}
+SELECT a.event_id AS first_count_id, r.event_id AS restock_id, b.event_id AS last_count_id, a.store_id, a.product_name,
+       coalesce(sum(m.qty) FILTER (WHERE m.event_type = 'sale'), 0)::BIGINT AS sold_units, r.qty AS booked_units,
+       (b.qty - a.qty + coalesce(sum(m.qty) FILTER (WHERE m.event_type = 'sale'), 0))::BIGINT AS counted_units,
+       (counted_units - r.qty)::BIGINT AS difference
+FROM n a JOIN n r ON r.store_id = a.store_id AND r.product_name = a.product_name AND r.n > a.n AND r.event_type = 'restock'
+JOIN n b ON b.store_id = a.store_id AND b.product_name = a.product_name AND b.n > r.n AND b.event_type = 'count'
+JOIN n m ON m.store_id = a.store_id AND m.product_name = a.product_name AND m.n > a.n AND m.n < b.n
+WHERE a.event_type = 'count' GROUP BY a.event_id, r.event_id, b.event_id, a.store_id, a.product_name, r.qty, a.qty, b.qty
+HAVING count(*) FILTER (WHERE m.event_type <> 'sale') = 1
+"""
