@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import textscan as ts
+from larder.session import new_run_dir
 from larder.sources.tables import read_source
 
 BUCKETS = 1 << 14
@@ -29,6 +30,7 @@ SAMPLE_ROWS = 3000
 #: Features of one text sum to this.
 SCALE = 30.0
 UNKNOWN = "und"
+MOST_LANGUAGES = 10_000
 
 _CHAR_STARTS = ~ts.byte_table((0x80, 0xBF))
 _LETTERS = ts.byte_table((0x41, 0x5A), (0x61, 0x7A))
@@ -137,6 +139,21 @@ def fit_weights(
     return weights(slice(None))
 
 
+def _sample(rows: DataFrame, sample_rows: int) -> DataFrame:
+    """About as many rows of each language, chosen by a hash of the id, without moving any text.
+
+    The number of rows per language is sent to every task. Beyond
+    ``MOST_LANGUAGES`` that table might not be small, so Spark chooses the join.
+    """
+    folder = new_run_dir(rows.sparkSession, "language-sizes")
+    rows.groupBy("lang").agg(F.count("*").alias("rows")).write.parquet(folder)
+    sizes = rows.sparkSession.read.parquet(folder)
+    languages = sizes.count()
+    share = sample_rows / F.greatest(F.lit(1), F.lit(languages)) / F.col("rows")
+    sizes = F.broadcast(sizes) if languages <= MOST_LANGUAGES else sizes
+    return rows.join(sizes, "lang").where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1_000_000 * share)
+
+
 def fit_languages(training: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Fit a model to labelled texts.
 
@@ -148,9 +165,7 @@ def fit_languages(training: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = rows.dropna(subset=["text", "lang"])
     counts = _document_frequencies(rows.select("text"))
     idf = np.log((1 + counts[BUCKETS]) / (1 + counts[:BUCKETS])) + 1
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("rows"))
-    share = sample_rows / F.greatest(F.lit(1), F.lit(sizes.count())) / F.col("rows")
-    sample = rows.join(sizes, "lang").where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1_000_000 * share)
+    sample = _sample(rows, sample_rows)
     found = sorted(_features(sample.select("text", "lang"), idf), key=lambda r: (r[0], r[1].tobytes(), r[2].tobytes()))
     languages = sorted({r[0] for r in found})
     coded = [(languages.index(lang), at, x) for lang, at, x in found]

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from larder.llm.language import fit_languages, identify_language
+from pyspark.sql import functions as F
+
+from larder.llm.language import _sample, fit_languages, identify_language
 
 DOCS = "doc_id long, text string, lang string, score string"
 
@@ -23,3 +25,12 @@ def test_held_out_accuracy_and_odd_rows(table):
     assert sum(right) > 0.95 * len(right) and all(0 <= s <= 1 for _, s in found.values())
     none = fit_languages(table(rows, DOCS).limit(0))
     assert {r.lang_pred for r in identify_language(table(rows, DOCS), none).collect()} == {"und"}
+
+
+def test_drawing_the_sample_moves_no_text(table):
+    rows = table([(i, "a b", "aa" if i % 9 else "bb", "") for i in range(900)], DOCS).select("text", "lang", F.col("doc_id").cast("string").alias("id"))
+    sample = _sample(rows, 100)
+    plan = sample._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    drawn = [r.lang for r in sample.collect()]
+    assert 25 < drawn.count("aa") < 85 and 25 < drawn.count("bb") < 85
