@@ -4,7 +4,8 @@ A page is read as a sequence of words and tags. Words score positive, tags
 negative, and the contiguous run with the highest sum is the article; one scan
 finds it. How much each tag costs is learned from labelled pages, which are
 those that mark their content with an ``article`` or ``main`` element: tags
-usual inside content cost next to nothing, tags usual outside it a lot. Parts
+usual inside content cost next to nothing, tags usual outside it a lot, and tags
+hardly seen what they cost on most pages. Parts
 that are no text of their own anywhere (menus, forms, scripts, adverts, reader
 comments and the like) are left out first, inside the article too, unless they
 hold an ``article`` or ``main`` element themselves.
@@ -16,6 +17,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 from itertools import accumulate
 
@@ -32,9 +34,18 @@ TOKEN = re.compile(
 CONTENT = {"article", "main"}
 #: Elements that never hold main text; a header does inside an article.
 LEFT_OUT = {"nav", "footer", "aside", "form", "menu", "dialog", "select", "button", "svg", "object", "canvas", "header"}
-_MARK = r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|nav\w*|menu|breadcrumbs?|sidebar|footer|comments?|replies|disqus|share|social|related|newsletter|subscribe|login)"
-#: Whole names in a class, id or role that mark such parts; ``ad-banner`` does, ``has-sidebar`` says something else.
-MARKS = re.compile(rf"(?<!\S){_MARK}(?:[_-]{_MARK})*+(?!\S)", re.I)
+#: Parts of a class, id or role that mark such elements by themselves or at the end of a name, like ``site-footer``.
+MARKS = re.compile(
+    r"ads?|advert\w*|sponsor\w*|promos?|promo(?:tion|ted)\w*|banners?|cookies?|consent|notices?|alerts?|popup|modal|nav\w*|menus?|breadcrumbs?|sidebar|footer"
+    r"|comments?|replies|disqus|share|sharing|social|related|newsletter|subscribe|login"
+)
+#: What may follow them in a name, as in ``comment-list`` or ``related-posts``.
+CONTAINERS = set(
+    "area author bar block body box button buttons card container content count form group header heading icon icons inner item items left link links list "
+    "main meta module nav outer overlay panel post posts primary right row section slot stories text thread title top unit widget widgets wrap wrapper".split()
+)
+#: Parts that say something about what else an element holds, as in ``has-sidebar``.
+STATES = {"has", "hide", "is", "no", "not", "show", "with", "without"}
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCKS = set(
@@ -48,6 +59,10 @@ ENDED_BY = {
     "p": BLOCKS - {"body", "html", "center", "summary", "figcaption"} | {"hr"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
     "td": _CELLS | {"td", "th"}, "th": _CELLS | {"td", "th"}, "tr": _CELLS, "tbody": _CELLS - {"tr"}, "thead": _CELLS - {"tr"},
 }
+#: Costs of tags that labelled pages hold rarely or never: text may be made of any of these.
+USUAL_COSTS = dict.fromkeys([*BLOCKS, *INLINE, "br"], 0.05) | {"a": 0.2, "div": 0.2, "section": 0.2, "body": 0.5, "html": 0.5, "?": 0.5}
+#: How many tags seen outweigh the usual cost.
+USUAL_WEIGHT = 4
 GAP = "gap"
 WORD_SCORE = 1.0
 #: A tag costs at least the first and at most the second.
@@ -89,6 +104,18 @@ def _ends(tags: list[re.Match]) -> list[int]:
     return ends
 
 
+@lru_cache(1 << 16)
+def _is_marked(names: str) -> bool:
+    """Whether one of the names in a class, id or role says that an element is no main text."""
+    for name in names.lower().split():
+        parts = re.split("[_-]+", name.strip("_-"))
+        while len(parts) > 1 and parts[-1] in CONTAINERS and any(map(MARKS.fullmatch, parts[:-1])):
+            parts.pop()
+        if MARKS.fullmatch(parts[-1]) and not STATES.intersection(parts):
+            return True
+    return False
+
+
 def tokens(html: str) -> Iterator[tuple[str, str, bool]]:
     """(tag name, text, inside a content element) in page order; closing tags begin with a slash.
 
@@ -109,7 +136,7 @@ def tokens(html: str) -> Iterator[tuple[str, str, bool]]:
         if name in CONTENT and match[2]:
             depth = max(0, depth - 1)
         if not match[2] and name not in VOID and name not in CONTENT | {"html", "body"}:
-            marked = any(MARKS.search(next(filter(None, a.groups()), "")) for a in ATTRIBUTE.finditer(match[4])) if match[4] else False
+            marked = any(_is_marked(next(filter(None, a.groups()), "")) for a in ATTRIBUTE.finditer(match[4])) if match[4] else False
             end = ends[k - 1]
             if (marked or (name in LEFT_OUT and not (name == "header" and depth))) and content[end] == content[k]:
                 yield GAP, "", depth > 0
@@ -128,6 +155,10 @@ def _kind(tag: str) -> str:
     return tag if tag.lstrip("/") in BLOCKS or tag.lstrip("/") in INLINE else "?"
 
 
+def _usual_cost(tag: str) -> float:
+    return USUAL_COSTS[_kind(tag).lstrip("/")]
+
+
 def learn_costs(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
     """The cost of each kind of tag, from all pages that mark their content."""
 
@@ -143,16 +174,22 @@ def learn_costs(pages: DataFrame, html_col: str = "html") -> dict[str, float]:
     counts = labelled.mapInArrow(run, "tag string, inside boolean, n bigint").groupBy("tag").agg(
         F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n")
     )
+    return costs_from_counts({r.tag: (r.inside, r.n) for r in counts.collect()})
+
+
+def costs_from_counts(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
+    """The cost of each tag, given how often it stands inside content and how often at all."""
     low, high = COSTS
-    return {r.tag: min(high, max(low, -math.log((r.inside + 1) / (r.n + 2)))) for r in counts.collect()}
+    likely = {tag: USUAL_WEIGHT * math.exp(-_usual_cost(tag)) for tag in counts}
+    return {tag: min(high, max(low, -math.log((inside + likely[tag]) / (n + USUAL_WEIGHT)))) for tag, (inside, n) in counts.items()}
 
 
 def best_run(html: str, costs: dict[str, float]) -> list[tuple[str, str]]:
-    """The contiguous tokens with the highest sum of scores."""
+    """The contiguous tokens with the highest sum of scores; of equally good runs the first."""
     page = [(tag, text) for tag, text, _ in tokens(html)]
     best, total, start, found = 0.0, 0.0, 0, (0, 0)
     for k, (tag, text) in enumerate(page):
-        total += 0 if tag == GAP else -costs.get(_kind(tag), COSTS[1]) if tag else WORD_SCORE * len(text.split())
+        total += 0 if tag == GAP else -(costs[kind] if (kind := _kind(tag)) in costs else _usual_cost(tag)) if tag else WORD_SCORE * len(text.split())
         if total <= 0:
             total, start = 0.0, k + 1
         elif total > best:

@@ -79,3 +79,24 @@ def test_main_text_survives_marked_wrappers_and_missing_closing_tags():
     }
     for page, text in pages.items():
         assert main_text.article_text(page, costs) == text, page
+
+
+def test_main_text_of_ordinary_pages(table):
+    """Costs come from pages that hold only headings and paragraphs."""
+    page = "<html><body><div class='top'>Log in</div><article><h1>News</h1><p>" + "word " * 30 + "</p></article><div>Imprint</div></body></html>"
+    costs = main_text.learn_costs(table([(i, "u", page, "") for i in range(40)], PAGES))
+    first, last = "One two three four five six.", "And so it ends here at last."
+    inside = {
+        "<ul><li>Tea</li><li>Milk</li><li>Salt</li></ul>": "Tea\nMilk\nSalt\n",
+        "<h2>More</h2><p>See <a href='/a'>this</a> or <a href='/b'>that</a>.</p>": "More\nSee this or that.\n",
+        "<table><tr><th>Year</th><th>Sales</th></tr><tr><td>2020</td><td>5</td></tr></table>": "Year\nSales\n2020\n5\n",
+        '<div class="comment-list"><p>I liked this a lot, really.</p></div>': "",
+        '<section id="user-comments"><p>I liked this a lot, really.</p></section>': "",
+        '<div class="site-footer">All rights reserved by us.</div>': "",
+        '<ul class="main-menu"><li>Home</li></ul><div class="related-posts">Read this too, please.</div>': "",
+        '<p class="has-sidebar social-studies">Kept.</p>': "Kept.\n",
+    }
+    for mark in ("article", "div"):
+        for html, text in inside.items():
+            whole = f"<html><body><nav>Home</nav><{mark}><p>{first}</p>{html}<p>{last}</p></{mark}></body></html>"
+            assert main_text.article_text(whole, costs if mark == "article" else {}) == f"{first}\n{text}{last}", (mark, html)
