@@ -45,6 +45,8 @@ PARITY_WORDS = 4
 ALL_BITS = [f"all_{k}" for k in range(PARITY_WORDS)]
 ANY_BITS = [f"any_{k}" for k in range(PARITY_WORDS)]
 PAYLOAD = ["size", "place", *ALL_BITS, *ANY_BITS]
+#: Longer sets differ in more n-grams than those bits can tell; they also get a bit for every two n-grams or fewer.
+FINE_FROM = 600
 
 
 def _cell(shingles: np.ndarray) -> np.ndarray:
@@ -89,6 +91,26 @@ def parities(shingles: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     return np.ascontiguousarray(out.reshape(n, PARITY_WORDS).T).view(np.int64)
 
 
+def fine_parities(shingles: np.ndarray, first: np.ndarray) -> list[np.ndarray | None]:
+    """The same for each set of over ``FINE_FROM`` n-grams, in as many words as its size asks for, a power of two."""
+    out: list[np.ndarray | None] = [None] * (len(first) - 1)
+    for k in np.flatnonzero(np.diff(first) > FINE_FROM):
+        spot = ts.mix(shingles[first[k] : first[k + 1]] + np.uint64(5))
+        bits = 64 << int(len(spot) // 128).bit_length()
+        odd = np.bincount((spot & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+        out[k] = np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+    return out
+
+
+#: Whether two sets can be similar by their fine parities. The longer list is folded to the length of the shorter.
+_FINE_SQL = """
+p.fine is null or q.fine is null or size(p.fine) > 2 * size(q.fine) or size(q.fine) > 2 * size(p.fine) or
+100 * (p.size + q.size - {differ}) >= {percent} * (p.size + q.size + {differ})
+"""
+_FOLDED = "if(size({0}.fine) > size({1}.fine), zip_with(slice({0}.fine, 1, size({1}.fine)), slice({0}.fine, size({1}.fine) + 1, size({1}.fine)), (x, y) -> x ^ y), {0}.fine)"
+_DIFFER = f"aggregate(zip_with({_FOLDED.format('p', 'q')}, {_FOLDED.format('q', 'p')}, (x, y) -> bit_count(x ^ y)), 0, (sum, x) -> sum + x)"
+
+
 def _sketch(rows: DataFrame, words: int, percent: int, levels: np.ndarray) -> DataFrame:
     """Row number, id, key of the text, size and identity of its set, parities, and prefix in order."""
     id_type = rows.schema["id"].dataType.simpleString()
@@ -109,13 +131,13 @@ def _sketch(rows: DataFrame, words: int, percent: int, levels: np.ndarray) -> Da
                 prefix = (ordered & np.uint64((1 << 48) - 1))[place < np.repeat(lengths, sizes)].view(np.int64)
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32)), pa.array(prefix))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(number, number + n)), batch.column("id").slice(low, n), batch.column("text_key").slice(low, n), pa.array(sizes), *map(pa.array, set_identity(shingles, first)), *map(pa.array, parities(shingles, text.astype(np.int64), n)), lists],
-                    ["row", "id", "text_key", "n_shingles", "set_a", "set_b", *ALL_BITS, "prefix"],
+                    [pa.array(np.arange(number, number + n)), batch.column("id").slice(low, n), batch.column("text_key").slice(low, n), pa.array(sizes), *map(pa.array, set_identity(shingles, first)), *map(pa.array, parities(shingles, text.astype(np.int64), n)), pa.array(fine_parities(shingles, first), pa.list_(pa.int64())), lists],
+                    ["row", "id", "text_key", "n_shingles", "set_a", "set_b", *ALL_BITS, "fine", "prefix"],
                 )
                 number += n
 
     bits = ", ".join(f"{c} bigint" for c in ALL_BITS)
-    return rows.mapInArrow(run, f"row bigint, id {id_type}, text_key bigint, n_shingles bigint, set_a bigint, set_b bigint, {bits}, prefix array<bigint>")
+    return rows.mapInArrow(run, f"row bigint, id {id_type}, text_key bigint, n_shingles bigint, set_a bigint, set_b bigint, {bits}, fine array<bigint>, prefix array<bigint>")
 
 
 def _may_be_similar(percent: int):
@@ -180,11 +202,12 @@ def similar_text_groups(
     groups = written(groups, "prefix-groups")
     members = heads.join(groups.select("size", "prefix_key", "group"), ["size", "prefix_key"])
     own_bits = [F.col(a).alias(b) for a, b in zip(ALL_BITS, ANY_BITS)]
-    members = written(members.select("row", "group", "text_key", "size", F.lit(0).cast("bigint").alias("place"), *ALL_BITS, *own_bits), "members")
-    keys, texts = members.select("row", "text_key"), rows.select("text", "text_key")
+    members = written(members.select("row", "group", "text_key", "fine", "size", F.lit(0).cast("bigint").alias("place"), *ALL_BITS, *own_bits), "members")
+    keys, texts = members.select("row", "text_key", F.struct("size", "fine")), rows.select("text", "text_key")
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = pairs.join(keys.toDF("a", "key_a"), "a").join(keys.toDF("b", "key_b"), "b")
+        pairs = pairs.join(keys.toDF("a", "key_a", "p"), "a").join(keys.toDF("b", "key_b", "q"), "b")
+        pairs = pairs.where(_FINE_SQL.format(differ=_DIFFER, percent=percent)).drop("p", "q")
         return confirmed_links(pairs, texts, words, percent, f"{folder}/{name}")
 
     listed = sketches.select(F.col("row").alias("group"), F.col("n_shingles").alias("size"), "prefix").join(groups.select("group"), "group")
@@ -208,7 +231,7 @@ def similar_text_groups(
     known = connected_components(links, f"{folder}/components-1")
 
     # What is not joined yet: first pairs of groups, then pairs of their members.
-    members = members.join(known, F.col("row") == F.col("node"), "left").withColumn("component", F.coalesce("component", "row")).drop("node", "text_key")
+    members = members.join(known, F.col("row") == F.col("node"), "left").withColumn("component", F.coalesce("component", "row")).drop("node", "text_key", "fine")
     members = written(members, "labelled-members")
     whole = F.expr("if(min(component) = max(component), min(component), -1 - group)").alias("component")
     state = written(members.groupBy("group").agg(whole), "labelled-groups")

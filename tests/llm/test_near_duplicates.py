@@ -2,66 +2,53 @@
 
 from __future__ import annotations
 
-import random
-import re
+import importlib
 from math import comb
 
+import numpy as np
+from texts import groups_by_all_pairs, made_texts
+
+from larder.llm import near_duplicates, shingles
 from larder.llm.components import connected_components
 from larder.llm.near_duplicates import COORDINATES, near_duplicate_groups, needed_matches
 from larder.session import new_run_dir
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 DOCS = "doc_id long, text string, row long, component_id string"
 
 
-def shingles(text, size):
-    words = WORD.findall((text or "").translate(LOWER))
-    return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
-
-
-def expected(rows, size, percent):
-    sets = [shingles(t, size) for _, t in rows]
-    group = list(range(len(rows)))
-
-    def root(i):
-        while group[i] != i:
-            i = group[i]
-        return i
-
-    for i, a in enumerate(sets):
-        for j in range(i):
-            if a and sets[j] and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
-                x, y = root(i), root(j)
-                group[max(x, y)] = min(x, y)
-    least = {}
-    for i, (doc, _) in enumerate(rows):
-        least[root(i)] = min(doc, least.get(root(i), doc))
-    return {doc: (len(sets[i]), least[root(i)]) for i, (doc, _) in enumerate(rows)}
-
-
-def made_texts():
-    """Random texts in families: copies, light edits of a base, edits of edits, shared first lines."""
-    rng = random.Random(3)
-    draw = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
-    line, texts = draw(30), [None, "", "a", "A", "a b", "b a", "a  B\n", " \t"]
-    for _ in range(30):
-        base = (line if rng.random() < 0.5 else []) + draw(rng.choice([20, 80, 300]))
-        for _ in range(rng.choice([1, 2, 12])):
-            copy = list(base)
-            for _ in range(rng.choice([0, 1, 2, 4])):
-                copy[rng.randrange(len(copy))] = "edit%d" % rng.randrange(10**6)
-            texts.append(" ".join(copy))
-            if rng.random() < 0.3:
-                base = copy
-    rng.shuffle(texts)
-    return list(enumerate(texts))
+def docstrings():
+    """English texts at hand on any machine: what Python's own functions say of themselves."""
+    found = {}
+    for name in ("os", "re", "json", "random", "logging", "argparse", "datetime", "decimal", "statistics", "tarfile", "zipfile", "socket", "subprocess", "typing", "unittest", "email.message", "http.client", "numpy", "numpy.ma", "pandas"):
+        module = importlib.import_module(name)
+        for thing in [module, *vars(module).values()]:
+            for part in [thing, *(vars(thing).values() if isinstance(thing, type) else ())]:
+                text = getattr(part, "__doc__", None)
+                if isinstance(text, str) and len(text) > 200:
+                    found[text] = None
+    return sorted(found)
+
+
+def test_no_more_pairs_are_compared_than_signatures_allow(table, monkeypatch):
+    texts, compared = docstrings()[:3000], []
+
+    def counted(pairs, *rest):
+        links = shingles.confirmed_links(pairs, *rest)
+        compared.append(pairs.sparkSession.read.parquet(f"{rest[-1]}/pairs").count())
+        return links
+
+    monkeypatch.setattr(near_duplicates, "confirmed_links", counted)
+    near_duplicate_groups(table([(i, t, 0, "") for i, t in enumerate(texts)], DOCS), 3, 85).count()
+    rows = table(list(enumerate(texts)), "id long, text string").selectExpr("id", "text", "id as text_key")
+    signatures = np.array([r.signature for r in near_duplicates._sketch(rows, 3).select("signature").collect()], dtype=np.int32)
+    alike = sum(int((np.count_nonzero(signatures[k + 1 :] == row, axis=1) >= needed_matches(85)).sum()) for k, row in enumerate(signatures))
+    assert len(texts) > 1000 and 0 < sum(compared) <= 2 * alike
 
 
 def test_groups_equal_a_comparison_of_all_pairs(table):
     rows = made_texts()
     for size, percent in ((3, 85), (5, 80)):
-        want = expected(rows, size, percent)
+        want = groups_by_all_pairs(rows, size, percent)
         got = near_duplicate_groups(table([(i, t, 5, "x") for i, t in rows], DOCS), size, percent).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
         assert all(r.kept == (r.doc_id == r.component_id) for r in got)

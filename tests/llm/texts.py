@@ -49,6 +49,13 @@ def made_texts():
             texts.append(" ".join(copy))
             if rng.random() < 0.3:
                 base = copy
+    for size in (620, 900, 2600):  # long ones, edited until about the threshold is reached
+        base = draw(size)
+        for edits in (0, size // 60, size // 57, size // 40, size // 25):
+            copy = list(base)
+            for at in rng.sample(range(size), edits):
+                copy[at] = "edit%d" % rng.randrange(10**6)
+            texts.append(" ".join(copy))
     rng.shuffle(texts)
     return list(enumerate(texts))
 
