@@ -12,7 +12,8 @@ collisions are counted as in an inverted index:
 * **Skip merging:** texts are first compared with the most central text of each
   posting. Pairs that this joins are skipped from then on. For all others that
   meet under a posting, the agreeing coordinates are counted inside the tasks,
-  and only pairs above the match threshold go on to be compared as texts.
+  and only pairs above the match threshold go on to be compared as texts, unless
+  parities of their shingles already show that they differ too much.
 
 Every link is confirmed on the full shingle sets. Exact copies of a set are
 folded into one before any comparison, so a set copied a million times costs as
@@ -22,7 +23,7 @@ chance that a pair at it agrees in too few is below one in a million.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import comb
 
 import numpy as np
@@ -33,14 +34,16 @@ from pyspark.sql import functions as F
 
 from larder.llm import textscan as ts
 from larder.llm.components import connected_components
-from larder.llm.postings import crossing_pairs
-from larder.llm.shingles import by_text, confirmed_links, grouped_rows, one_of_each_set, set_identity, shingle_sets
+from larder.llm.postings import Columns, crossing_pairs
+from larder.llm.shingles import by_text, confirmed_links, grouped_rows, one_of_each_set, parities, set_identity, shingle_sets
 from larder.session import new_run_dir
 from larder.sources.tables import read_source
 
 COORDINATES = 32
 #: A pair at the threshold is missed with a chance below this.
 MISSED = 1e-6
+#: Words of 64 bits that hold the parities of a set's shingles.
+PARITY_WORDS = 16
 
 _STEPS = np.random.default_rng(7).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 
@@ -70,13 +73,15 @@ def _sketch(rows: DataFrame, size: int) -> DataFrame:
                 signature = signature.astype(np.uint32).view(np.int32).ravel()
                 set_a, set_b = set_identity(shingles, first)
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * COORDINATES), pa.array(signature))
+                bits = parities(shingles, np.repeat(np.arange(n), np.diff(first)), n, PARITY_WORDS).T.ravel()
+                bits = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * PARITY_WORDS), pa.array(bits))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(number, number + n)), batch.column("id").slice(low, n), batch.column("text_key").slice(low, n), pa.array(np.diff(first)), pa.array(set_a), pa.array(set_b), lists],
-                    ["row", "id", "text_key", "n_shingles", "set_a", "set_b", "signature"],
+                    [pa.array(np.arange(number, number + n)), batch.column("id").slice(low, n), batch.column("text_key").slice(low, n), pa.array(np.diff(first)), pa.array(set_a), pa.array(set_b), lists, bits],
+                    ["row", "id", "text_key", "n_shingles", "set_a", "set_b", "signature", "parity"],
                 )
                 number += n
 
-    return rows.mapInArrow(run, f"row bigint, id {id_type}, text_key bigint, n_shingles bigint, set_a bigint, set_b bigint, signature array<int>")
+    return rows.mapInArrow(run, f"row bigint, id {id_type}, text_key bigint, n_shingles bigint, set_a bigint, set_b bigint, signature array<int>, parity array<bigint>")
 
 
 def _alike(pairs: DataFrame, keys: DataFrame, percent: int, matches: int) -> DataFrame:
@@ -87,9 +92,17 @@ def _alike(pairs: DataFrame, keys: DataFrame, percent: int, matches: int) -> Dat
     return pairs.join(key_of("a"), "a").join(key_of("b"), "b").where(alike).select("a", "b", "key_a", "key_b")
 
 
-def _agreeing(matches: int):
-    """Whether two signatures agree in enough coordinates."""
-    return lambda a, b: np.count_nonzero(a["signature"] == b["signature"], axis=1) >= matches
+def _agreeing(matches: int, percent: int) -> Callable[[Columns, Columns], np.ndarray]:
+    """Whether two signatures agree in enough coordinates, and the parities don't show that the sets differ too much."""
+
+    def check(a: Columns, b: Columns) -> np.ndarray:
+        good = np.count_nonzero(a["signature"] == b["signature"], axis=1) >= matches
+        differ = np.bitwise_count((a["parity"][good] ^ b["parity"][good]).view(np.uint64)).sum(axis=1, dtype=np.int64)
+        both = (a["n_shingles"] + b["n_shingles"])[good]
+        good[good] = 100 * (both - differ) >= percent * (both + differ)
+        return good
+
+    return check
 
 
 def near_duplicate_groups(
@@ -137,8 +150,8 @@ def near_duplicate_groups(
     labelled.write.parquet(f"{folder}/labelled")
     labelled = spark.read.parquet(f"{folder}/labelled")
     mixed = labelled.groupBy("posting").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    labelled.join(mixed.select("posting"), "posting").join(keys.select("row", "signature"), "row").write.parquet(f"{folder}/mixed")
-    pairs = crossing_pairs(spark.read.parquet(f"{folder}/mixed"), _agreeing(matches))
+    labelled.join(mixed.select("posting"), "posting").join(heads.select("row", "n_shingles", "signature", "parity"), "row").write.parquet(f"{folder}/mixed")
+    pairs = crossing_pairs(spark.read.parquet(f"{folder}/mixed"), _agreeing(matches, percent))
     links = links.union(confirmed_links(_alike(pairs, keys, percent, matches), texts, shingle_words, percent, f"{folder}/crossing"))
     groups = connected_components(links, f"{folder}/groups-2")
 

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from larder.llm import textscan as ts
 from larder.llm.components import connected_components
 from larder.llm.postings import Columns, crossing_pairs
-from larder.llm.shingles import confirmed_links, grouped_rows, one_of_each_set, set_identity, shingle_sets
+from larder.llm.shingles import confirmed_links, grouped_rows, one_of_each_set, parities, set_identity, shingle_sets
 from larder.session import new_run_dir
 from larder.sources.tables import read_source
 
@@ -75,24 +75,8 @@ def prefix_length(sizes: np.ndarray, percent: int) -> np.ndarray:
     return np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
 
 
-def parities(shingles: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
-    """For each of ``n`` texts, whether an odd number of its n-grams falls on each bit.
-
-    Two sets differ in at least as many n-grams as in bits.
-    """
-    spot = ts.mix(shingles + np.uint64(3))
-    word = text * PARITY_WORDS + (spot >> np.uint64(6) & np.uint64(PARITY_WORDS - 1)).astype(np.int64)
-    order = np.argsort(word, kind="stable")
-    word, bit = word[order], (np.uint64(1) << (spot & np.uint64(63)))[order]
-    begins = np.flatnonzero(np.append(True, word[1:] != word[:-1])[: len(word)])
-    out = np.zeros(n * PARITY_WORDS, dtype=np.uint64)
-    if len(begins):
-        out[word[begins]] = np.bitwise_xor.reduceat(bit, begins)
-    return np.ascontiguousarray(out.reshape(n, PARITY_WORDS).T).view(np.int64)
-
-
 def fine_parities(shingles: np.ndarray, first: np.ndarray) -> list[np.ndarray | None]:
-    """The same for each set of over ``FINE_FROM`` n-grams, in as many words as its size asks for, a power of two."""
+    """Parities of each set of over ``FINE_FROM`` n-grams, in as many words as its size asks for, a power of two."""
     out: list[np.ndarray | None] = [None] * (len(first) - 1)
     for k in np.flatnonzero(np.diff(first) > FINE_FROM):
         spot = ts.mix(shingles[first[k] : first[k + 1]] + np.uint64(5))
@@ -131,7 +115,7 @@ def _sketch(rows: DataFrame, words: int, percent: int, levels: np.ndarray) -> Da
                 prefix = (ordered & np.uint64((1 << 48) - 1))[place < np.repeat(lengths, sizes)].view(np.int64)
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32)), pa.array(prefix))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(number, number + n)), batch.column("id").slice(low, n), batch.column("text_key").slice(low, n), pa.array(sizes), *map(pa.array, set_identity(shingles, first)), *map(pa.array, parities(shingles, text.astype(np.int64), n)), pa.array(fine_parities(shingles, first), pa.list_(pa.int64())), lists],
+                    [pa.array(np.arange(number, number + n)), batch.column("id").slice(low, n), batch.column("text_key").slice(low, n), pa.array(sizes), *map(pa.array, set_identity(shingles, first)), *map(pa.array, parities(shingles, text.astype(np.int64), n, PARITY_WORDS)), pa.array(fine_parities(shingles, first), pa.list_(pa.int64())), lists],
                     ["row", "id", "text_key", "n_shingles", "set_a", "set_b", *ALL_BITS, "fine", "prefix"],
                 )
                 number += n

@@ -58,6 +58,23 @@ def set_identity(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, n
     return by_text(np.add, spread, first).view(np.int64), by_text(np.add, ts.mix(spread + np.uint64(1)), first).view(np.int64)
 
 
+def parities(shingles: np.ndarray, text: np.ndarray, n: int, words: int) -> np.ndarray:
+    """For each of ``n`` texts, whether an odd number of its shingles falls on each bit.
+
+    ``words`` words of 64 bits, a power of two, come as a row each. Two sets
+    differ in at least as many shingles as in bits.
+    """
+    spot = ts.mix(shingles + np.uint64(3))
+    word = text * words + (spot >> np.uint64(6) & np.uint64(words - 1)).astype(np.int64)
+    order = np.argsort(word, kind="stable")
+    word, bit = word[order], (np.uint64(1) << (spot & np.uint64(63)))[order]
+    begins = np.flatnonzero(np.append(True, word[1:] != word[:-1])[: len(word)])
+    out = np.zeros(n * words, dtype=np.uint64)
+    if len(begins):
+        out[word[begins]] = np.bitwise_xor.reduceat(bit, begins)
+    return np.ascontiguousarray(out.reshape(n, words).T).view(np.int64)
+
+
 def _similar(pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs whose full shingle sets are similar enough."""
 
