@@ -7,6 +7,8 @@ rejected always equals the input and nothing is silently dropped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def first_reason(*rules: tuple[str, F.Column]) -> F.Column:
     return out
 
 
-def clean_feed(lines: DataFrame, spec: FeedSpec) -> DataFrame:
+def clean_feed(lines: DataFrame, spec: FeedSpec, carry: Sequence[str] = ()) -> DataFrame:
     """Trim and type landed feed lines and tag each with its reject reason.
 
     Rules, in order: ``bad_date`` (no strict ``dd-MM-yyyy`` day),
@@ -35,7 +37,8 @@ def clean_feed(lines: DataFrame, spec: FeedSpec) -> DataFrame:
     date). Lines dated before their drop are late, not bad.
 
     Output: date, product, store, quantity (INT), drop_date, reject_reason,
-    then the lineage columns ``drop_folder``, ``file_name``, ``source_file``.
+    then the lineage columns ``drop_folder``, ``file_name``, ``source_file``,
+    and the columns of ``lines`` named in ``carry``, unchanged.
     """
     date = parse_day_first(trim_spaces(spec.date_col))
     product = clean_key(spec.product_col)
@@ -50,6 +53,7 @@ def clean_feed(lines: DataFrame, spec: FeedSpec) -> DataFrame:
         drop_date.alias("drop_date"),
         "drop_folder",
         "file_name",
+        *carry,
     )
     reason = first_reason(
         ("bad_date", F.col(spec.date_col).isNull()),
@@ -67,6 +71,7 @@ def clean_feed(lines: DataFrame, spec: FeedSpec) -> DataFrame:
         "drop_folder",
         "file_name",
         source_file(spec.name).alias("source_file"),
+        *carry,
     )
 
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder.operators.asof import asof_join
 from larder.plans.cleaning import VALID_SALES_SQL, valid_sales
 from larder.plans.products import PRODUCT_HISTORY_SCD2_SQL, product_history
+from larder.plans.sales import weekly_sales_rollup
 
 
 def price_elasticity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,6 +71,71 @@ def products_sold_together(spark: SparkSession, tables_dir: str, min_baskets: in
     )
 
 
+def level_stretches(units: np.ndarray, shortest: int = 4) -> list[int]:
+    """Where to cut a series of weekly units into stretches of steady demand; the start of each stretch.
+
+    The cuts have the least total cost: squared distances from each stretch's
+    mean, plus 3 ln(n) times half the mean squared step between neighbouring
+    weeks per cut. Of equally cheap ways the one with the fewest cuts is
+    taken. Stretches have at least ``shortest`` weeks.
+    """
+    n = len(units)
+    if n < 2 * shortest:
+        return [0]
+    off = units - np.round(np.mean(units))  # keeps the squares small
+    sums, squares = np.concatenate([[0.0], np.cumsum(off)]), np.concatenate([[0.0], np.cumsum(off * off)])
+    per_cut = 3 * np.log(n) * np.mean(np.diff(off) ** 2) / 2
+    slack = 1e-9 * (squares[-1] + per_cut)
+    best, cuts, start = np.full(n + 1, np.inf), np.zeros(n + 1, dtype=int), np.zeros(n + 1, dtype=int)
+    best[0] = -per_cut  # the first stretch needs no cut
+    cuts[0] = -1
+    for end in range(shortest, n + 1):
+        begin = np.arange(end - shortest + 1)
+        total = best[begin] + per_cut + squares[end] - squares[begin] - (sums[end] - sums[begin]) ** 2 / (end - begin)
+        cheapest = begin[total <= total.min() + slack]
+        start[end] = cheapest[np.argmin(cuts[cheapest])]
+        best[end], cuts[end] = total[start[end]], cuts[start[end]] + 1
+    found = [int(start[n])]
+    while found[-1] > 0:
+        found.append(int(start[found[-1]]))
+    return found[::-1]
+
+
+@F.pandas_udf(T.ArrayType(T.IntegerType()))
+def _stretch_starts(series: pd.Series) -> pd.Series:
+    return series.map(lambda units: level_stretches(np.asarray(units, dtype=float)))
+
+
+def demand_changepoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stretches of weeks in which a product's demand kept its level, and the change from one to the next.
+
+    A product's series has one number a week over the weeks of all products,
+    so it stays short however much is sold.
+    """
+    weekly = weekly_sales_rollup(spark, tables_dir)
+    span = weekly.agg(F.min("week_start").alias("first"), F.max("week_start").alias("last"))
+    weeks = F.expr("sequence(first, last, interval 7 days)")
+    sold = weekly.groupBy("product_name").agg(F.map_from_entries(F.collect_list(F.struct("week_start", "units"))).alias("sold"))
+    series = sold.join(F.broadcast(span)).select(
+        "product_name", weeks.alias("weeks"), F.transform(weeks, lambda week: F.coalesce(F.try_element_at("sold", week), F.lit(0))).alias("units")
+    )
+    cut = series.withColumn("starts", _stretch_starts("units")).select("*", F.posexplode("starts").alias("place", "start"))
+    end = F.coalesce(F.get("starts", F.col("place") + 1), F.size("weeks"))
+
+    def mean(start: F.Column, end: F.Column) -> F.Column:
+        total = F.aggregate(F.slice("units", start + 1, end - start), F.lit(0).cast("bigint"), lambda sum, units: sum + units)
+        return total / (end - start)
+
+    before = F.when(F.col("place") > 0, F.get("starts", F.col("place") - 1))
+    return cut.select(
+        "product_name",
+        F.get("weeks", F.col("start")).alias("first_week"),
+        F.get("weeks", end - 1).alias("last_week"),
+        mean(F.col("start"), end).alias("avg_units"),
+        F.when(F.col("place") > 0, mean(F.col("start"), end) - mean(before, F.col("start"))).alias("change"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over the raw tables: one row per product and day.
 
 PRICE_ELASTICITY_SQL = f"""

@@ -188,7 +188,7 @@ class StarRefresh:
         self.fact("fact_inventory")
 
 
-def _refresh(spark: SparkSession, tables_dir: str, as_of, on_error: str, label: str) -> StarRefresh:
+def refresh(spark: SparkSession, tables_dir: str, as_of, on_error: str, label: str) -> StarRefresh:
     return StarRefresh(
         spark,
         read_source(spark, tables_dir, "sales_drops"),
@@ -206,47 +206,47 @@ def _refresh(spark: SparkSession, tables_dir: str, as_of, on_error: str, label:
 
 def inventory_to_bronze(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Land every inventory line in bronze with the run's load date."""
-    return _refresh(spark, tables_dir, as_of, "null", "inventory_to_bronze").bronze(INVENTORY)
+    return refresh(spark, tables_dir, as_of, "null", "inventory_to_bronze").bronze(INVENTORY)
 
 
 def sales_to_bronze(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Land every sales line in bronze, unless the feed has no rows."""
-    return _refresh(spark, tables_dir, as_of, "null", "sales_to_bronze").bronze(SALES)
+    return refresh(spark, tables_dir, as_of, "null", "sales_to_bronze").bronze(SALES)
 
 
 def inventory_to_silver(spark: SparkSession, tables_dir: str, as_of=None, on_error: str = "null") -> DataFrame:
     """Bronze inventory with the date parsed, keys trimmed and quantity typed."""
-    return _refresh(spark, tables_dir, as_of, on_error, "inventory_to_silver").silver(INVENTORY)
+    return refresh(spark, tables_dir, as_of, on_error, "inventory_to_silver").silver(INVENTORY)
 
 
 def sales_to_silver(spark: SparkSession, tables_dir: str, as_of=None, on_error: str = "null") -> DataFrame:
     """Bronze sales with the date parsed and the quantity renamed, still text."""
-    return _refresh(spark, tables_dir, as_of, on_error, "sales_to_silver").silver(SALES)
+    return refresh(spark, tables_dir, as_of, on_error, "sales_to_silver").silver(SALES)
 
 
 def dim_product(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """One keyed row per distinct product name in silver sales."""
-    return _refresh(spark, tables_dir, as_of, "null", "dim_product").dimension("dim_product")
+    return refresh(spark, tables_dir, as_of, "null", "dim_product").dimension("dim_product")
 
 
 def dim_store(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """One keyed row per distinct store id in silver sales."""
-    return _refresh(spark, tables_dir, as_of, "null", "dim_store").dimension("dim_store")
+    return refresh(spark, tables_dir, as_of, "null", "dim_store").dimension("dim_store")
 
 
 def fact_sales(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Every silver sale whose product and store are members, with their keys."""
-    return _refresh(spark, tables_dir, as_of, "null", "fact_sales").fact("fact_sales")
+    return refresh(spark, tables_dir, as_of, "null", "fact_sales").fact("fact_sales")
 
 
 def fact_inventory(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Every silver stock row whose trimmed keys are sales members, with keys."""
-    return _refresh(spark, tables_dir, as_of, "null", "fact_inventory").fact("fact_inventory")
+    return refresh(spark, tables_dir, as_of, "null", "fact_inventory").fact("fact_inventory")
 
 
 def ingest_all_feeds(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Land inventory, then sales, with one load date; rows landed per feed."""
-    run = _refresh(spark, tables_dir, as_of, "null", "ingest_all_feeds")
+    run = refresh(spark, tables_dir, as_of, "null", "ingest_all_feeds")
     rows = []
     for spec in (INVENTORY, SALES):
         path = run.path(STAR_TABLES[f"{spec.name}_to_bronze"])
@@ -259,7 +259,7 @@ def ingest_all_feeds(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
 
 def star_schema_refresh(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Refresh every layer from landing to facts; one row count per table."""
-    run = _refresh(spark, tables_dir, as_of, "null", "star_schema_refresh")
+    run = refresh(spark, tables_dir, as_of, "null", "star_schema_refresh")
     run.run_all()
     rows = [(STAR_TABLES[job], run.counts[job][1]) for job in STAR_JOBS]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
@@ -267,7 +267,7 @@ def star_schema_refresh(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
 
 def layer_row_counts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Rows each star job reads and writes, so loss between layers is visible."""
-    run = _refresh(spark, tables_dir, as_of, "null", "layer_row_counts")
+    run = refresh(spark, tables_dir, as_of, "null", "layer_row_counts")
     run.run_all()
     rows = [(job, *run.counts[job]) for job in STAR_JOBS]
     return spark.createDataFrame(rows, "job_name string, rows_in bigint, rows_out bigint")
@@ -275,7 +275,7 @@ def layer_row_counts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
 
 def dropped_stock_rows(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Silver inventory rows the inventory fact drops, with the first reason."""
-    run = _refresh(spark, tables_dir, as_of, "null", "dropped_stock_rows")
+    run = refresh(spark, tables_dir, as_of, "null", "dropped_stock_rows")
     silver = run.silver(INVENTORY)
     dropped = unresolved_rows(silver, run.dimension("dim_product"), run.dimension("dim_store"))
     return dropped.select("inventory_date", "product_name", "store_id", "qty_on_hand", "drop_reason")
@@ -288,7 +288,7 @@ def daily_sales_report(spark: SparkSession, tables_dir: str, as_of=None) -> Data
     as whole numbers here (other text counts as nothing). Written to gold
     partitioned by sale date.
     """
-    run = _refresh(spark, tables_dir, as_of, "null", "daily_sales_report")
+    run = refresh(spark, tables_dir, as_of, "null", "daily_sales_report")
     report = daily_product_report(run.fact("fact_sales"), run.dimension("dim_product"))
     path = run.path("gold_daily_sales_report")
     write_table(report, path, ["sale_date"])
@@ -355,7 +355,7 @@ FROM (SELECT DISTINCT store_id FROM silver_sales)
 """
 
 
-def _with_star(body: str) -> str:
+def with_star(body: str) -> str:
     return f"""
 WITH silver_sales AS ({_SALES_SILVER_SQL}),
 silver_inventory AS ({_INVENTORY_SILVER_SQL}),
@@ -389,10 +389,10 @@ FROM stock_drops
 
 SALES_TO_SILVER_SQL = _SALES_SILVER_SQL
 INVENTORY_TO_SILVER_SQL = _INVENTORY_SILVER_SQL
-DIM_PRODUCT_SQL = _with_star("SELECT * FROM dim_product")
-DIM_STORE_SQL = _with_star("SELECT * FROM dim_store")
-FACT_SALES_SQL = _with_star("SELECT * FROM fact_sales")
-FACT_INVENTORY_SQL = _with_star("SELECT * FROM fact_inventory")
+DIM_PRODUCT_SQL = with_star("SELECT * FROM dim_product")
+DIM_STORE_SQL = with_star("SELECT * FROM dim_store")
+FACT_SALES_SQL = with_star("SELECT * FROM fact_sales")
+FACT_INVENTORY_SQL = with_star("SELECT * FROM fact_inventory")
 
 INGEST_ALL_FEEDS_SQL = """
 SELECT 'inventory' AS feed, current_date AS load_date, count(*)::BIGINT AS row_count FROM stock_drops
@@ -400,7 +400,7 @@ UNION ALL
 SELECT 'sales', current_date, count(*)::BIGINT FROM sales_drops HAVING count(*) > 0
 """
 
-STAR_SCHEMA_REFRESH_SQL = _with_star("""
+STAR_SCHEMA_REFRESH_SQL = with_star("""
 SELECT 'bronze_inventory' AS table_name, (SELECT count(*) FROM stock_drops)::BIGINT AS row_count
 UNION ALL SELECT 'bronze_sales', (SELECT count(*) FROM sales_drops)
 UNION ALL SELECT 'silver_inventory', (SELECT count(*) FROM silver_inventory)
@@ -411,7 +411,7 @@ UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM fact_sales)
 UNION ALL SELECT 'fact_inventory', (SELECT count(*) FROM fact_inventory)
 """)
 
-LAYER_ROW_COUNTS_SQL = _with_star("""
+LAYER_ROW_COUNTS_SQL = with_star("""
 SELECT 'inventory_to_bronze' AS job_name, (SELECT count(*) FROM stock_drops)::BIGINT AS rows_in,
        (SELECT count(*) FROM stock_drops)::BIGINT AS rows_out
 UNION ALL SELECT 'sales_to_bronze', (SELECT count(*) FROM sales_drops), (SELECT count(*) FROM sales_drops)
@@ -423,7 +423,7 @@ UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM silver_sales), (SELECT coun
 UNION ALL SELECT 'fact_inventory', (SELECT count(*) FROM silver_inventory), (SELECT count(*) FROM fact_inventory)
 """)
 
-DROPPED_STOCK_ROWS_SQL = _with_star("""
+DROPPED_STOCK_ROWS_SQL = with_star("""
 SELECT s.inventory_date, s.product_name, s.store_id, s.qty_on_hand,
        CASE WHEN s.product_name IS NULL THEN 'null_product'
             WHEN s.store_id IS NULL THEN 'null_store'
@@ -435,7 +435,7 @@ LEFT JOIN dim_store d ON s.store_id = d.store_id
 WHERE p.product_name IS NULL OR d.store_id IS NULL
 """)
 
-DAILY_SALES_REPORT_SQL = _with_star("""
+DAILY_SALES_REPORT_SQL = with_star("""
 SELECT f.sale_date, p.product_name,
        sum(CASE WHEN regexp_full_match(trim(f.qty_sold, ' '), '-?[0-9]+')
                 THEN TRY_CAST(trim(f.qty_sold, ' ') AS INTEGER) END)::BIGINT AS units_sold,
@@ -445,7 +445,7 @@ WHERE f.sale_date IS NOT NULL
 GROUP BY f.sale_date, p.product_name
 """)
 
-SAMPLE_ROWS_SQL = _with_star("""
+SAMPLE_ROWS_SQL = with_star("""
 SELECT * FROM silver_sales
 ORDER BY sale_date NULLS FIRST, product_name NULLS FIRST, store_id NULLS FIRST, qty_sold NULLS FIRST
 LIMIT 5
