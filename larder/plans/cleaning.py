@@ -113,15 +113,15 @@ def error_threshold_gate(spark: SparkSession, tables_dir: str, threshold: float
     is recorded as a table and returned.
     """
     root = new_run_dir(spark, "error_threshold_gate")
-    result = None
+    results = []
     for spec in (SALES, INVENTORY):
         cleaned = cleaned_lines(spark, tables_dir, spec)
         gate = error_gate(cleaned, threshold).select(F.lit(spec.name).alias("feed"), "*")
-        if gate.first()["passed"]:
+        results.append(gate.first())
+        if results[-1]["passed"]:
             write_table(valid_rows(cleaned).select(*CLEAN_COLUMNS[spec.name]), f"{root}/silver_{spec.name}_cleaned", [spec.date_col])
-        result = gate if result is None else result.unionByName(gate)
     path = f"{root}/gate_results"
-    write_table(result, path)
+    write_table(spark.createDataFrame(results, gate.schema), path)
     return read_table(spark, path).select("feed", "total_rows", "rejected_rows", "error_rate", "passed")
 
 
