@@ -66,6 +66,12 @@ def write_table(
         return 0
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a whole-table write to ``path`` has finished."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a committed table.
 

@@ -1,8 +1,8 @@
 """Streaming store events: land, de-duplicate, count per hour, roll up, keep a ledger.
 
 The event files land in arrival order. Bronze keeps every row as delivered;
-silver keeps each event id once (its first delivery), using state that is
-bounded by event time; the hourly counts close each clock hour once the
+silver keeps each event id once (its first delivery), looking back only as far
+as copies can be apart; the hourly counts close each clock hour once the
 event-time watermark passes it; the daily product units and the stock ledger
 are kept up to date as late events arrive.
 """
@@ -21,10 +21,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from larder.functions.text import trim_spaces
-from larder.operators.events import EVENT_COLUMNS
+from larder.operators.events import EVENT_COLUMNS, first_delivery
 from larder.operators.latest import latest_per_key
+from larder.sources.tables import read_table, table_exists
 from larder.specs import EVENT_SCHEMA
-from larder.streaming.files import append_parquet, ntz_as_utc, read_file_stream, run_available, utc_as_ntz
+from larder.streaming.files import append_parquet, ntz_as_utc, read_file_stream, run_available, utc_as_ntz, write_batch_once
 
 # The stateful functions below run inside Python workers; ship them by value
 # so executors need no installed copy of this package.
@@ -50,56 +51,31 @@ def events_stream_to_bronze(
     return spark.read.schema(EVENT_SCHEMA).parquet(path)
 
 
-_DEDUP_STATE = T.StructType([T.StructField("emitted", T.BooleanType())])
+def _append_new_events(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Append the first copy of each event id that earlier batches did not hold.
 
-
-def _first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit an event id's earliest delivery the first time the id is seen.
-
-    The state only remembers that the id was emitted; it expires when the
-    event-time watermark passes the event, after which Spark drops any
-    further copy as late.
+    Only ids that arrived within the horizon before this batch are looked up,
+    so the cost of a batch does not grow with the table's age.
     """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        return
-    order = ["arrival_ts", "file_name", "event_ts", "store_id", "product_name", "event_type", "qty", "payload"]
-    first = rows.sort_values(order, kind="stable", na_position="first").head(1).copy()
-    first["event_type"] = first["event_type"].str.lower()
-    first["qty"] = first["qty"].astype("Int32")
-    state.update((True,))
-    expires = int(pd.Timestamp(rows["event_ts"].max()).value // 1_000_000) + 1
-    state.setTimeoutTimestamp(max(expires, state.getCurrentWatermarkMs() + 1))
-    yield first[EVENT_COLUMNS]
-
-
-def deduplicate_events(events: DataFrame) -> DataFrame:
-    """Stream each event id once: the copy that arrived first, event type lower-cased."""
-    return (
-        events.withColumn("_event_time", ntz_as_utc(F.col("event_ts")))
-        .withWatermark("_event_time", DEDUP_HORIZON)
-        .groupBy("event_id")
-        .applyInPandasWithState(
-            _first_copy,
-            outputStructType=EVENT_SCHEMA,
-            stateStructType=_DEDUP_STATE,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-    )
+    spark = batch.sparkSession
+    new = first_delivery(batch)
+    if table_exists(spark, path):
+        since = batch.agg(F.min("arrival_ts") - F.expr(f"INTERVAL {DEDUP_HORIZON}")).first()[0]
+        written = spark.read.parquet(path).where((F.col("batch_id") != batch_id) & (F.col("arrival_ts") >= F.lit(since).cast("timestamp_ntz")))
+        seen = written.select(F.col("event_id").alias("seen_id"))
+        new = new.join(seen, F.col("event_id").eqNullSafe(F.col("seen_id")), "left_anti")
+    write_batch_once(new, batch_id, path)
 
 
 def events_dedup_stream(
     spark: SparkSession, source_dir: str, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Silver events: every redelivered or repeated event kept once."""
+    """Silver events: each event id once, the copy that arrived first, event type lower-cased."""
     stream = read_file_stream(spark, source_dir, EVENT_SCHEMA, max_files_per_trigger=max_files_per_trigger)
     path = f"{root}/silver_events"
-    append_parquet(deduplicate_events(stream), path, f"{root}/_checkpoints/silver_events")
-    return spark.read.schema(EVENT_SCHEMA).parquet(path)
+    writer = stream.select(*EVENT_COLUMNS).writeStream.foreachBatch(lambda batch, batch_id: _append_new_events(batch, batch_id, path))
+    run_available(writer, f"{root}/_checkpoints/silver_events")
+    return read_table(spark, path, EVENT_SCHEMA)
 
 
 def hourly_counts(events: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from larder.sources.tables import is_complete
+
 
 def read_file_stream(
     spark: SparkSession,
@@ -49,6 +51,17 @@ def append_parquet(stream: DataFrame, path: str, checkpoint: str, partition_by:
     run_available(writer, checkpoint)
 
 
+def write_batch_once(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Write a micro-batch to its own ``batch_id=`` folder of the table ``path``.
+
+    A batch that a restart repeats after it was written is left as it is, so
+    streams that read the table see its files once.
+    """
+    folder = f"{path}/batch_id={batch_id}"
+    if not is_complete(rows.sparkSession, folder):
+        rows.write.mode("overwrite").parquet(folder)
+
+
 _EPOCH = "1970-01-01 00:00:00"
 
 

@@ -70,6 +70,46 @@ def test_bronze_keeps_the_old_table_when_no_file_gives_a_row(spark, feed, scratc
     assert spark.read.parquet(f"{scratch}/bronze_landed_sales").agg(F.max("load_date").cast("string")).first()[0] == "2024-01-03"
 
 
+def _write(root, files):
+    for name, text in files.items():
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as out:
+            out.write(text)
+    return root
+
+
+def test_silver_binds_moved_columns_by_header_name(spark, scratch):
+    root = _write(f"{scratch}/sales", {
+        "20240102/moved.csv": '\ufeffNote, STORE_ID ,"quantity_sold",sale_date,product_name\n"a, b",S1,5,01-01-2024,"Tea, green"\nx,S1\n',
+        "20240102/twice.csv": "sale_date,product_name,store_id,quantity_sold,store_id\n01-01-2024,Tea,S2,6,S9\n",
+        "20240102/misspelt.csv": "store,product_name,sale_date,quantity_sold\n01-01-2024,Tea,S3,7\n",
+        "no day/usual.csv": f"{HEADER}\n01-01-2030,Tea,S4,8\n",
+        "20240102/lines.jsonl": '{"quantity_sold":9,"store_id":"S5","product_name":" Tea ","sale_date":"03-01-2024"}\n',
+    })
+    found = landing.landing_zone_to_silver(spark, root, scratch, threshold=0.5)
+    picked = found.select("product_name", "store_id", "qty_sold", F.col("drop_date").isNull(), "source_file", "reject_reason")
+    assert rows(picked) == [
+        ("Tea", "S2", 6, False, "sales/20240102/twice.csv", None),
+        ("Tea", "S3", 7, False, "sales/20240102/misspelt.csv", None),
+        ("Tea", "S4", 8, True, "sales/no day/usual.csv", None),
+        ("Tea", "S5", 9, False, "sales/20240102/lines.jsonl", "date_mismatch"),
+        ("Tea, green", "S1", 5, False, "sales/20240102/moved.csv", None),
+        (None, "S1", None, False, "sales/20240102/moved.csv", "bad_date"),
+    ]
+    assert spark.read.parquet(f"{scratch}/silver_landed_sales").count() == 4
+    assert spark.read.parquet(f"{scratch}/rejected_landed_sales").count() == 2
+
+
+def test_silver_keeps_the_old_table_when_too_many_lines_are_bad(spark, scratch):
+    good = _write(f"{scratch}/good", {"20240102/a.csv": f"{HEADER}\n01-01-2024,Tea,S1,5\n"})
+    bad = _write(f"{scratch}/bad", {"20240103/a.csv": f"{HEADER}\n01-01-2024,Tea,S1,6\nsoon,Tea,S1,7\n"})
+    landing.landing_zone_to_silver(spark, good, scratch)
+    assert landing.landing_zone_to_silver(spark, bad, scratch).count() == 2
+    assert [r.qty_sold for r in spark.read.parquet(f"{scratch}/silver_landed_sales").collect()] == [5]
+    assert [r.reject_reason for r in spark.read.parquet(f"{scratch}/rejected_landed_sales").collect()] == ["bad_date"]
+
+
 @pytest.mark.parametrize(
     ("line", "whole", "text", "number"),
     [
