@@ -6,6 +6,7 @@ import datetime as dt
 from collections import Counter, defaultdict
 
 import pytest
+from oracle import assert_same_rows, duckdb_rows
 
 from larder.plans import cleaning, insights, landing, star
 from larder.sources.tables import read_source
@@ -70,3 +71,10 @@ def test_product_drops_of_two_layouts_read_as_one_table(spark, scratch, older_fi
         drop.write.parquet(f"{scratch}/products/drop_folder={day}")
     found = landing.parquet_landing_scan(spark, f"{scratch}/products").select("drop_folder", "product_name", "brand", "pack_size", "retail_price")
     assert {tuple(r) for r in found.collect()} == {(days[0], "Tea", "Leaf", None, 2.5), (days[1], "Tea", "Leaf", "100 g", 3.0)}
+
+
+def test_similar_stores_are_found_block_by_block(spark, small_tables):
+    want = duckdb_rows(small_tables, insights.STORE_SIMILARITY_SQL)
+    assert want[1]
+    for block_items in (1, 300):  # one store in each block, then several
+        assert_same_rows(insights.store_similarity(spark, small_tables, block_items=block_items), want)
