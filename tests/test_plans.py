@@ -17,14 +17,14 @@ def test_weekly_rollup_prunes_columns_and_stays_in_the_jvm(spark, small_tables):
 
 
 def test_dimension_scan_reads_one_column(spark, small_tables):
-    run = star._refresh(spark, small_tables, None, "null", "plan_test")
+    run = star.refresh(spark, small_tables, None, "null", "plan_test")
     silver = run.silver(star.SALES)
     plan = _plan(silver.select("product_name").distinct())
     assert "ReadSchema: struct<product_name:string>" in plan
 
 
 def test_silver_date_filter_prunes_partitions(spark, small_tables):
-    run = star._refresh(spark, small_tables, None, "null", "plan_test")
+    run = star.refresh(spark, small_tables, None, "null", "plan_test")
     silver = run.silver(star.SALES)
     plan = _plan(silver.where("sale_date = date'2024-03-01'"))
     assert "PartitionFilters: [isnotnull(sale_date" in plan
