@@ -9,16 +9,8 @@ are kept up to date as late events arrive.
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from larder.functions.text import trim_spaces
 from larder.operators.events import EVENT_COLUMNS, first_delivery
@@ -27,10 +19,6 @@ from larder.sources.tables import read_table, table_exists
 from larder.specs import EVENT_SCHEMA
 from larder.streaming.files import append_parquet, ntz_as_utc, read_file_stream, run_available, utc_as_ntz, write_batch_once
 
-# The stateful functions below run inside Python workers; ship them by value
-# so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Events may land up to three days after they happened, and a redelivery some
 # hours after that; the watermark keeps a day of margin beyond it.
 #
@@ -51,7 +39,7 @@ def events_stream_to_bronze(
     return spark.read.schema(EVENT_SCHEMA).parquet(path)
 
 
-def _append_new_events(batch: DataFrame, batch_id: int, path: str) -> None:
+def append_new_events(batch: DataFrame, batch_id: int, path: str) -> None:
     """Append the first copy of each event id that earlier batches did not hold.
 
     Only ids that arrived within the horizon before this batch are looked up,
@@ -73,7 +61,7 @@ def events_dedup_stream(
     """Silver events: each event id once, the copy that arrived first, event type lower-cased."""
     stream = read_file_stream(spark, source_dir, EVENT_SCHEMA, max_files_per_trigger=max_files_per_trigger)
     path = f"{root}/silver_events"
-    writer = stream.select(*EVENT_COLUMNS).writeStream.foreachBatch(lambda batch, batch_id: _append_new_events(batch, batch_id, path))
+    writer = stream.select(*EVENT_COLUMNS).writeStream.foreachBatch(lambda batch, batch_id: append_new_events(batch, batch_id, path))
     run_available(writer, f"{root}/_checkpoints/silver_events")
     return read_table(spark, path, EVENT_SCHEMA)
 
@@ -152,120 +140,67 @@ def stream_daily_product_units(spark: SparkSession, silver_events: str, root: st
     return latest.select("event_date", "product_name", "sold", "returned", "net_units", "stores")
 
 
-_LEDGER_OUT = T.StructType(
-    [
-        T.StructField("store_id", T.StringType()),
-        T.StructField("product_name", T.StringType()),
-        T.StructField("level", T.LongType()),
-        T.StructField("last_count_ts", T.TimestampNTZType()),
-        T.StructField("events_after_count", T.LongType()),
-    ]
-)
-
-_LEDGER_STATE = T.StructType(
-    [
-        T.StructField("count_key", T.StringType()),  # JSON [event_ts_us, event_id] of the last count, or null
-        T.StructField("count_level", T.LongType()),
-        T.StructField("settled_sum", T.LongType()),  # deltas after the count, older than the watermark
-        T.StructField("settled_n", T.LongType()),
-        T.StructField("pending", T.StringType()),  # JSON list of [event_ts_us, event_id, delta], newer ones
-    ]
-)
-
-
-def _delta(event_type: str, qty: int) -> int:
-    if event_type in ("restock", "return"):
-        return int(qty)
-    if event_type == "sale":
-        return -int(qty)
-    return 0
+def ledger_entries(events: DataFrame) -> DataFrame:
+    """Events as entries of the shelf ledger: a count sets a level, any other entry changes it by ``units``."""
+    known = F.col("store_id").isNotNull() & F.col("product_name").isNotNull() & F.col("qty").isNotNull()
+    is_count, qty = F.col("event_type") == "count", F.col("qty").cast("bigint")
+    change = F.when(F.col("event_type").isin("restock", "return"), qty).when(F.col("event_type") == "sale", -qty).otherwise(0)
+    return events.where(known).select(
+        "store_id",
+        trim_spaces("product_name").alias("product_name"),
+        "event_ts",
+        "event_id",
+        is_count.alias("is_count"),
+        F.when(is_count, qty).otherwise(change).alias("units"),
+        F.when(is_count, 0).otherwise(1).cast("bigint").alias("events"),
+    )
 
 
-def _ledger(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply a pair's events in (event_ts, event_id) order to its shelf level.
+def sum_up_ledger(entries: DataFrame) -> DataFrame:
+    """One entry per store and product that stands for all of its entries, in whatever order they came.
 
-    Only the last count matters for the level, plus every event after it.
-    Events after the count that are older than the watermark are folded into
-    a running sum (no count can land before them any more); newer ones are
-    kept individually so a late count can still cut them off.
+    It is the last count, with later changes added to its level and counted in
+    ``events``; without a count it has no time and comes before all others.
     """
-    if state.hasTimedOut:
-        return
-    if state.exists:
-        count_key_text, count_level, settled_sum, settled_n, pending_text = state.get
-        count_key = tuple(json.loads(count_key_text)) if count_key_text else None
-        pending = [tuple(p) for p in json.loads(pending_text)]
-    else:
-        count_key, count_level, settled_sum, settled_n, pending = None, 0, 0, 0, []
-    for pdf in batches:
-        for ts, eid, etype, qty in zip(pdf["event_ts"], pdf["event_id"], pdf["event_type"], pdf["qty"]):
-            k = (int(pd.Timestamp(ts).value // 1000), int(eid))
-            if etype == "count":
-                if count_key is None or k > count_key:
-                    count_key, count_level = k, int(qty)
-                    settled_sum, settled_n = 0, 0
-                    pending = [p for p in pending if (p[0], p[1]) > k]
-            elif count_key is None or k > count_key:
-                pending.append((k[0], k[1], _delta(etype, qty)))
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    keep = []
-    for p in pending:
-        if p[0] < watermark_us:
-            settled_sum += p[2]
-            settled_n += 1
-        else:
-            keep.append(p)
-    pending = keep
-    state.update((json.dumps(list(count_key)) if count_key else None, count_level, settled_sum, settled_n, json.dumps(pending)))
-    level = count_level + settled_sum + sum(p[2] for p in pending)
-    last_count_ts = pd.Timestamp(count_key[0] * 1000) if count_key else pd.NaT
-    yield pd.DataFrame(
-        {
-            "store_id": [key[0]],
-            "product_name": [key[1]],
-            "level": [level],
-            "last_count_ts": [last_count_ts],
-            "events_after_count": [settled_n + len(pending)],
-        }
+    pair = ["store_id", "product_name"]
+    place = F.struct("event_ts", "event_id")
+    last = F.max(F.when(F.col("is_count"), F.struct("event_ts", "event_id", "units", "events"))).over(Window.partitionBy(*pair))
+    later = ~F.col("is_count") & (F.col("last").isNull() | (place > F.struct("last.event_ts", "last.event_id")))
+    added = lambda name: F.coalesce(F.first(f"last.{name}"), F.lit(0)) + F.coalesce(F.sum(F.when(later, F.col(name))), F.lit(0))
+    return entries.withColumn("last", last).groupBy(*pair).agg(
+        F.first("last.event_ts").alias("event_ts"),
+        F.first("last.event_id").alias("event_id"),
+        F.first("last").isNotNull().alias("is_count"),
+        added("units").alias("units"),
+        added("events").alias("events"),
     )
 
 
-def ledger_updates(events: DataFrame) -> DataFrame:
-    """Current shelf level per store and product after each micro-batch."""
-    rows = events.where(
-        F.col("store_id").isNotNull() & F.col("product_name").isNotNull() & F.col("qty").isNotNull()
-    ).select(
-        "store_id",
-        trim_spaces("product_name").alias("product_name"),
-        "event_ts",
-        "event_id",
-        "event_type",
-        "qty",
-        ntz_as_utc(F.col("event_ts")).alias("_event_time"),
-    )
-    return (
-        rows.withWatermark("_event_time", DEDUP_HORIZON)
-        .groupBy("store_id", "product_name")
-        .applyInPandasWithState(
-            _ledger,
-            outputStructType=_LEDGER_OUT,
-            stateStructType=_LEDGER_STATE,
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-    )
+def _update_ledger(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Write the ledger after a batch: sums of what is settled, and single entries that a late count may still cut off."""
+    entries = ledger_entries(batch)
+    newest = entries.agg(F.max("event_ts")).first()[0]
+    if batch_id:
+        entries = entries.unionByName(batch.sparkSession.read.parquet(f"{path}/batch_id={batch_id - 1}"))
+    if newest is not None:
+        recent = F.coalesce(F.col("event_ts") >= F.lit(str(newest)).cast("timestamp_ntz") - F.expr(f"INTERVAL {DEDUP_HORIZON}"), F.lit(False))
+        entries = sum_up_ledger(entries.where(~recent)).unionByName(entries.where(recent))
+    write_batch_once(entries, batch_id, path)
 
 
 def stream_stock_ledger(spark: SparkSession, silver_events: str, root: str) -> DataFrame:
-    """Running shelf stock per store and product from sale, return, restock and count events."""
+    """Running shelf stock per store and product from sale, return, restock and count events.
+
+    Each batch merges its events with the ledger that the batch before left.
+    """
     stream = read_file_stream(spark, silver_events, EVENT_SCHEMA)
-    log = f"{root}/stock_ledger_updates"
-    writer = ledger_updates(stream).writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: _upsert_log(batch, batch_id, log)
+    path = f"{root}/stock_ledger"
+    run_available(stream.writeStream.foreachBatch(lambda batch, batch_id: _update_ledger(batch, batch_id, path)), f"{root}/_checkpoints/stock_ledger")
+    ledger = spark.read.parquet(path)
+    newest = ledger.agg(F.max("batch_id")).first()[0]
+    return sum_up_ledger(ledger.where(F.col("batch_id") == F.lit(newest))).select(
+        "store_id", "product_name", F.col("units").alias("level"), F.col("event_ts").alias("last_count_ts"), F.col("events").alias("events_after_count")
     )
-    run_available(writer, f"{root}/_checkpoints/stock_ledger")
-    latest = latest_per_key(spark.read.parquet(log), ["store_id", "product_name"], ["batch_id"])
-    return latest.select("store_id", "product_name", "level", "last_count_ts", "events_after_count")
 
 
 # Reference SQL (DuckDB dialect) for the final state of each stream, over the

@@ -15,6 +15,7 @@ from larder.plans.cleaning import valid_sales
 from larder.plans.demand import products_sold_together
 from larder.plans.followups import overlapping
 from larder.specs import EVENT_SCHEMA
+from larder.streaming import events as event_streams
 from larder.streaming import shelves
 
 START = dt.datetime(2024, 5, 1)
@@ -80,3 +81,13 @@ def test_overlaps_are_found_once_and_without_comparing_all(spark):
     assert "NestedLoop" not in found._jdf.queryExecution().executedPlan().toString()
     want = [(a[0], b[0]) for a in left for b in right if a[1] == b[1] and a[2] <= b[3] and b[2] <= a[3]]
     assert sorted((r.l, r.r) for r in found.collect()) == want
+
+
+def test_the_ledger_sums_up_in_any_order(spark):
+    kinds = ["sale", "count", "restock", "sale", "return", "sale"]  # made-up events of one shelf
+    events = [(n, START + dt.timedelta(hours=n), "S1", "tea", kind, n + 1) for n, kind in enumerate(kinds)]
+    entries = lambda rows: event_streams.ledger_entries(spark.createDataFrame(rows, "event_id long, event_ts timestamp_ntz, store_id string, product_name string, event_type string, qty int"))
+    for first in ([1], [1, 3], [0, 1, 5], [1, 2, 3, 4]):  # the rest lands later
+        settled = event_streams.sum_up_ledger(entries([events[n] for n in first]))
+        rest = entries([e for n, e in enumerate(events) if n not in first])
+        assert event_streams.sum_up_ledger(settled.unionByName(rest)).first()[2:] == (events[1][1], 1, True, 2 + 3 - 4 + 5 - 6, 4)
