@@ -1,89 +1,60 @@
-"""Replay a late and repetitive event stream in event order, per key.
+"""Follow a late and repetitive event stream in event order.
 
-Events land late and more than once. Each key's events wait in state until the
-event-time watermark has passed them, so nothing can come before them any more.
-Then they are handed on once, in order, to a step that needs to remember only a
-few values. What waits is bounded by how late events may land, and neither
+Events land late and more than once. Each is kept once, in a table, until no
+event can come before it any more. Then the stretch of time that has become
+final is handed on as a whole, exactly once. What a stretch needs is read by
+event time, so a batch costs no more as the stream grows older, and neither
 restarts nor the size of batches change the result.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+import datetime as dt
+from collections.abc import Callable
 
-import pandas as pd
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from larder.streaming.files import ntz_as_utc
-
-# Ship the functions below by value, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from larder.operators.events import EVENT_COLUMNS
+from larder.sources.tables import read_table
+from larder.specs import EVENT_SCHEMA
+from larder.streaming.events import append_new_events
+from larder.streaming.files import run_available, write_batch_once
 
 #: Events land up to three days after they happened, and again some hours later.
-HORIZON = "4 days"
-
-
-class Step(NamedTuple):
-    """What a step returns: output columns, what to remember (None: nothing), and when to be called again at the latest."""
-
-    rows: pd.DataFrame
-    memory: tuple | None
-    wake_us: int | None = None
+HORIZON = dt.timedelta(days=4)
+BEGINNING = dt.datetime(1, 1, 1)
 
 
-def _pack(rows: pd.DataFrame) -> bytes:
-    table = pa.Table.from_pandas(rows, preserve_index=False)
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table)
-    return sink.getvalue().to_pybytes()
+def at_time(time: dt.datetime) -> F.Column:
+    """A wall-clock time as a column, whatever the session's time zone is."""
+    return F.lit(time.isoformat(" ")).cast("timestamp_ntz")
 
 
-def _replay(step: Callable[[tuple, pd.DataFrame, tuple | None, int], Step], memory_width: int):
-    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        watermark = state.getCurrentWatermarkMs()
-        waiting, has_memory, *memory = state.get if state.exists else (None, False)
-        parts = [pa.ipc.open_stream(waiting).read_pandas()] if waiting else []
-        parts += [] if state.hasTimedOut else [b for b in batches if len(b)]
-        ready, rest = pd.DataFrame(), pd.DataFrame()
-        if parts:
-            rows = pd.concat(parts, ignore_index=True).sort_values(["arrival_ts", "file_name"]).drop_duplicates("event_id")
-            done = rows["event_us"] < watermark * 1000
-            ready, rest = rows[done].sort_values(["event_us", "event_id"]), rows[~done]
-        found = step(key, ready, tuple(memory) if has_memory else None, watermark * 1000)
-        wakes = [int(rest["event_us"].min())] if len(rest) else []
-        wakes += [found.wake_us] if found.wake_us is not None else []
-        if len(rest) or found.memory is not None:
-            kept = found.memory if found.memory is not None else (None,) * memory_width
-            state.update((_pack(rest) if len(rest) else None, found.memory is not None, *kept))
-            if wakes:
-                state.setTimeoutTimestamp(max(min(wakes) // 1000, watermark) + 1)
-        elif state.exists:
-            state.remove()
-        if len(found.rows):
-            yield found.rows
+def replay_in_order(
+    stream: DataFrame,
+    root: str,
+    relevant: Callable[[DataFrame], DataFrame],
+    step: Callable[[DataFrame, dt.datetime, dt.datetime, int], None],
+) -> None:
+    """Call ``step`` for each stretch of event time that becomes final.
 
-    return run
-
-
-def replay_in_order(events: DataFrame, keys: list[str], step: Callable[[tuple, pd.DataFrame, tuple | None, int], Step], memory: T.StructType, output: T.StructType) -> DataFrame:
-    """Apply ``step`` to each key's events in the order in which they happened.
-
-    ``events`` is a stream with ``event_id``, ``event_ts``, ``arrival_ts`` and
-    ``file_name``; of several copies of an event the one that arrived first
-    counts. ``step`` gets the key, the events that are due, sorted by time
-    (``event_us``, microseconds) and id, what it returned as ``memory`` before,
-    and the time up to which all events are known.
+    ``stream`` has the columns of landed events; of several copies the one that
+    arrived first counts. ``relevant`` picks those that matter. ``step`` gets
+    all of them that happened before the stretch's end, its start, its end,
+    which is not part of it, and the number of the batch. A repeated batch calls it again.
     """
-    state = T.StructType([T.StructField("waiting", T.BinaryType()), T.StructField("has_memory", T.BooleanType()), *memory.fields])
-    timed = events.withColumn("event_time", ntz_as_utc(F.col("event_ts"))).withColumn("event_us", F.unix_micros("event_time"))
-    return timed.drop("event_ts").withWatermark("event_time", HORIZON).groupBy(*keys).applyInPandasWithState(
-        _replay(step, len(memory)), output, state, "append", GroupStateTimeout.EventTimeTimeout
-    )
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        append_new_events(batch, batch_id, f"{root}/events")
+        events = relevant(read_table(spark, f"{root}/events", EVENT_SCHEMA))
+        new = relevant(spark.read.schema(EVENT_SCHEMA).parquet(f"{root}/events/batch_id={batch_id}"))
+        start = spark.read.parquet(f"{root}/final/batch_id={batch_id - 1}").first()[0] if batch_id else BEGINNING
+        newest, end = new.agg(F.max("event_ts")).first()[0], start
+        if newest is not None:
+            end = max(start, newest.replace(microsecond=newest.microsecond // 1000 * 1000) - HORIZON)
+        step(events.where(F.col("event_ts") < at_time(end)), start, end, batch_id)
+        write_batch_once(spark.createDataFrame([(end,)], "final timestamp_ntz"), batch_id, f"{root}/final")
+
+    run_available(stream.select(*EVENT_COLUMNS).writeStream.foreachBatch(run), f"{root}/_checkpoint")

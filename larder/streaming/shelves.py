@@ -8,48 +8,37 @@ it happened.
 
 from __future__ import annotations
 
-import sys
+import datetime as dt
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions.text import trim_spaces
 from larder.plans.events import UNIQUE_EVENTS_SQL
+from larder.sources.tables import read_table, table_exists
 from larder.specs import EVENT_SCHEMA
-from larder.streaming.files import append_parquet, read_file_stream
-from larder.streaming.replay import Step, replay_in_order
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from larder.streaming.files import read_file_stream, write_batch_once
+from larder.streaming.replay import at_time, replay_in_order
 
 PAIR = ["store_id", "product_name"]
-DAY_US = 86_400_000_000
-RETURN_WITHIN_US = 14 * DAY_US
-EMPTY_FOR_US = DAY_US
-
-
-def _pair_events(spark: SparkSession, source_dir: str, types: list[str], max_files: int | None) -> DataFrame:
-    stream = read_file_stream(spark, source_dir, EVENT_SCHEMA, max_files_per_trigger=max_files)
-    kind = F.lower("event_type")
-    known = kind.isin(types) & F.col("store_id").isNotNull() & F.col("product_name").isNotNull()
-    return stream.where(known).select(
-        "event_id", "event_ts", "arrival_ts", "file_name", "store_id", trim_spaces("product_name").alias("product_name"), kind.alias("event_type"), F.col("qty").cast("bigint").alias("qty")
-    )
+RETURN_WITHIN = dt.timedelta(days=14)
+EMPTY_FOR = dt.timedelta(days=1)
 
 
-def _times(us: np.ndarray, missing: np.ndarray | None = None) -> pd.Series:
-    """Wall-clock timestamps from microseconds."""
-    times = pd.Series(np.asarray(us, dtype="int64").astype("datetime64[us]"))
-    return times if missing is None else times.mask(missing)
+def _pair_events(events: DataFrame, types: list[str]) -> DataFrame:
+    known = F.col("event_type").isin(types) & F.col("store_id").isNotNull() & F.col("product_name").isNotNull()
+    return events.where(known).select("event_id", "event_ts", "store_id", trim_spaces("product_name").alias("product_name"), "event_type", "qty")
 
 
 def _table(**columns: type[T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, kind()) for name, kind in columns.items()])
 
 
+def _result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return read_table(spark, path, schema) if table_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 _MATCHES = _table(
     return_id=T.LongType,
     return_ts=T.TimestampNTZType,
@@ -59,93 +48,76 @@ _MATCHES = _table(
     sale_id=T.LongType,
     sale_ts=T.TimestampNTZType,
 )
-_LAST_SALE = _table(sale_us=T.LongType, sale_id=T.LongType)
-
-
-def _match_returns(key: tuple, events: pd.DataFrame, last_sale: tuple | None, known_us: int) -> Step:
-    """Give each return the latest sale up to its own time; only the last sale is remembered, for as long as it can match."""
-    out = pd.DataFrame()
-    if len(events):
-        is_sale = (events["event_type"] == "sale").to_numpy()
-        # Sales at the very time of a return count, whatever their ids.
-        order = np.lexsort((events["event_id"], ~is_sale, events["event_us"]))
-        events, is_sale = events.iloc[order], is_sale[order]
-        us, ids = events["event_us"].to_numpy(), events["event_id"].to_numpy()
-        before = last_sale or (np.iinfo("int64").min // 2, -1)
-        sale_us, sale_id = np.append(before[0], us[is_sale]), np.append(before[1], ids[is_sale])
-        latest = np.cumsum(is_sale)[~is_sale]
-        returns = events[~is_sale]
-        none = returns["event_us"].to_numpy() - sale_us[latest] > RETURN_WITHIN_US
-        if len(returns):
-            out = pd.DataFrame({
-                "return_id": returns["event_id"].to_numpy(),
-                "return_ts": _times(returns["event_us"]),
-                "store_id": key[0],
-                "product_name": key[1],
-                "return_qty": returns["qty"].astype("Int32").to_numpy(),
-                "sale_id": pd.Series(sale_id[latest], dtype="Int64").mask(none),
-                "sale_ts": _times(np.where(none, 0, sale_us[latest]), none),
-            })
-        last_sale = (int(sale_us[-1]), int(sale_id[-1])) if len(sale_us) > 1 or last_sale else None
-    if last_sale and last_sale[0] + RETURN_WITHIN_US < known_us:
-        last_sale = None
-    return Step(out, last_sale, last_sale and last_sale[0] + RETURN_WITHIN_US)
+
+
+def match_returns(events: DataFrame) -> DataFrame:
+    """Each return with the latest sale of its store and product up to its own time."""
+    is_sale = F.col("event_type") == "sale"
+    # Sales at the very time of a return count, whatever their ids.
+    so_far = Window.partitionBy(*PAIR).orderBy("event_ts", ~is_sale, "event_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sale = F.last(F.when(is_sale, F.struct("event_ts", "event_id")), ignorenulls=True).over(so_far)
+    in_time = F.col("sale.event_ts") >= F.col("event_ts") - F.lit(RETURN_WITHIN)
+    return events.withColumn("sale", sale).where(~is_sale).select(
+        F.col("event_id").alias("return_id"),
+        F.col("event_ts").alias("return_ts"),
+        *PAIR,
+        F.col("qty").alias("return_qty"),
+        F.when(in_time, F.col("sale.event_id")).alias("sale_id"),
+        F.when(in_time, F.col("sale.event_ts")).alias("sale_ts"),
+    )
 
 
 def returns_matched_to_sales(spark: SparkSession, source_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Each till return with the latest sale of its store and product in the 14 days before it.
 
-    ``source_dir`` holds landed event files; progress, state and the result are
+    ``source_dir`` holds landed event files; progress, events and the result are
     kept below ``root``. Returns without such a sale have a null ``sale_id``.
     """
-    events = _pair_events(spark, source_dir, ["sale", "return"], max_files_per_trigger)
     path = f"{root}/returns_matched_to_sales"
-    append_parquet(replay_in_order(events, PAIR, _match_returns, _LAST_SALE, _MATCHES), path, f"{root}/_checkpoints/returns_matched_to_sales")
-    return spark.read.schema(_MATCHES).parquet(path)
+
+    def step(events: DataFrame, start: dt.datetime, end: dt.datetime, batch_id: int) -> None:
+        sales_from = start - RETURN_WITHIN if start - dt.datetime.min > RETURN_WITHIN else start
+        needed = F.col("event_ts") >= F.when(F.col("event_type") == "sale", at_time(sales_from)).otherwise(at_time(start))
+        write_batch_once(match_returns(events.where(F.col("event_ts") >= at_time(sales_from)).where(needed)), batch_id, path)
+
+    stream = read_file_stream(spark, source_dir, EVENT_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    replay_in_order(stream, f"{root}/_returns_matched_to_sales", lambda events: _pair_events(events, ["sale", "return"]), step)
+    return _result(spark, path, _MATCHES)
 
 
 _ALERTS = _table(store_id=T.StringType, product_name=T.StringType, empty_since=T.TimestampNTZType, alert_ts=T.TimestampNTZType, level=T.LongType)
-_SHELF = _table(level=T.LongType, empty_since_us=T.LongType)
-#: Kept as the start of a spell that was reported already.
-_REPORTED = -1
-
-
-def shelf_levels(kinds: np.ndarray, qty: np.ndarray, level: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """The level after each event, and whether it is known: from the first count on, or from ``level``."""
-    is_count = kinds == "count"
-    moved = np.where(is_count, 0, np.where(kinds == "sale", -qty, qty))
-    total = np.cumsum(moved)
-    last = np.maximum.accumulate(np.where(is_count, np.arange(len(qty)), -1))
-    counted = last >= 0
-    return np.where(counted, qty[last] + total - total[last], (level or 0) + total), counted | (level is not None)
-
-
-def _find_empty_shelves(key: tuple, events: pd.DataFrame, shelf: tuple | None, known_us: int) -> Step:
-    """Report spells without stock once they have lasted long enough."""
-    level, since = shelf or (None, None)
-    us, levels = np.array([], dtype="int64"), np.array([], dtype="int64")
-    if len(events):
-        us = events["event_us"].to_numpy()
-        levels, known = shelf_levels(events["event_type"].to_numpy(), events["qty"].to_numpy("int64"), level)
-        us, levels = us[known], levels[known]
-    empty = np.append(since is not None, levels <= 0)
-    turns = np.flatnonzero(empty[1:] != empty[:-1])
-    starts, ends = [int(us[i]) for i in turns if levels[i] <= 0], [int(us[i]) for i in turns if levels[i] > 0]
-    starts = [since, *starts] if since is not None else starts
-    found = []
-    for start, end in zip(starts, [*ends, None]):
-        alert = start + EMPTY_FOR_US
-        if start != _REPORTED and (end is None and known_us >= alert or end is not None and end >= alert):
-            before = int(np.searchsorted(us, alert))
-            found.append((start, alert, int(levels[before - 1]) if before else level))
-    level = int(levels[-1]) if len(levels) else level
-    since = starts[-1] if len(starts) > len(ends) else None
-    if since is not None and found and found[-1][0] == since:
-        since = _REPORTED
-    start, alert, last = (np.array(c) for c in zip(*found)) if found else ([], [], [])
-    out = pd.DataFrame({"store_id": key[0], "product_name": key[1], "empty_since": _times(start), "alert_ts": _times(alert), "level": last})
-    wake = since + EMPTY_FOR_US if since is not None and since != _REPORTED else None
-    return Step(out, None if level is None else (level, since), wake)
+
+
+def shelf_spells(events: DataFrame, before: DataFrame | None) -> DataFrame:
+    """The spells in which a shelf was empty or not, from its first count on.
+
+    ``since`` and ``until`` (null if it lasts) bound a spell; ``level`` is the
+    level at its end and ``alert_level`` the one after 24 hours. ``before`` has
+    the spells that lasted when ``events`` began.
+    """
+    is_count = F.col("event_type") == "count"
+    moved = F.when(is_count, 0).when(F.col("event_type") == "sale", -F.col("qty")).otherwise(F.col("qty")).cast("bigint")
+    rows = events.select(*PAIR, F.lit(True).alias("is_new"), "event_ts", "event_id", F.when(is_count, F.col("qty").cast("bigint")).alias("counted"), moved.alias("moved"))
+    if before is not None:
+        # A lasting spell acts as a count that comes before all events.
+        lasting = before.where("until is null").select(
+            *PAIR, F.lit(False).alias("is_new"), F.col("since").alias("event_ts"), F.lit(None).cast("bigint").alias("event_id"), F.col("level").alias("counted"), F.lit(0).cast("bigint").alias("moved")
+        )
+        rows = rows.unionByName(lasting)
+    place = ["is_new", "event_ts", "event_id"]
+    in_order = Window.partitionBy(*PAIR).orderBy(*place)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("total", F.sum("moved").over(so_far))
+    rows = rows.withColumn("level", F.col("total") + F.last(F.col("counted") - F.col("total"), ignorenulls=True).over(so_far))
+    rows = rows.withColumn("empty", F.col("level") <= 0)
+    rows = rows.withColumn("turns", ~F.col("empty").eqNullSafe(F.lag("empty").over(in_order)))
+    rows = rows.withColumn("spell", F.count_if("turns").over(so_far)).withColumn("since", F.last(F.when(F.col("turns"), F.col("event_ts")), ignorenulls=True).over(so_far))
+    latest = F.struct(*place)
+    in_a_day = F.when(F.col("event_ts") < F.col("since") + F.lit(EMPTY_FOR), latest)
+    spells = rows.where("level is not null").groupBy(*PAIR, "spell", "since", "empty").agg(
+        F.max_by("level", latest).alias("level"), F.max_by("level", in_a_day).alias("alert_level")
+    )
+    return spells.withColumn("until", F.lead("since").over(Window.partitionBy(*PAIR).orderBy("spell"))).drop("spell")
 
 
 def shelf_empty_alerts(spark: SparkSession, source_dir: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -154,10 +126,21 @@ def shelf_empty_alerts(spark: SparkSession, source_dir: str, root: str, max_file
     A shelf's level is known from its first count on. ``source_dir`` and
     ``root`` are as for :func:`returns_matched_to_sales`.
     """
-    events = _pair_events(spark, source_dir, ["sale", "return", "restock", "count"], max_files_per_trigger).where("qty is not null")
-    path = f"{root}/shelf_empty_alerts"
-    append_parquet(replay_in_order(events, PAIR, _find_empty_shelves, _SHELF, _ALERTS), path, f"{root}/_checkpoints/shelf_empty_alerts")
-    return spark.read.schema(_ALERTS).parquet(path)
+    path, spells = f"{root}/shelf_empty_alerts", f"{root}/_shelf_empty_alerts/spells"
+
+    def step(events: DataFrame, start: dt.datetime, end: dt.datetime, batch_id: int) -> None:
+        before = spark.read.parquet(f"{spells}/batch_id={batch_id - 1}") if batch_id else None
+        write_batch_once(shelf_spells(events.where(F.col("event_ts") >= at_time(start)), before), batch_id, spells)
+        alert = F.col("since") + F.lit(EMPTY_FOR)
+        # Spells whose alert was due before this stretch were reported then.
+        due = F.col("empty") & (alert > at_time(start)) & (alert <= at_time(end)) & (F.col("until").isNull() | (F.col("until") >= alert))
+        found = spark.read.parquet(f"{spells}/batch_id={batch_id}").where(due)
+        write_batch_once(found.select(*PAIR, F.col("since").alias("empty_since"), alert.alias("alert_ts"), F.col("alert_level").alias("level")), batch_id, path)
+
+    stream = read_file_stream(spark, source_dir, EVENT_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    kinds = ["sale", "return", "restock", "count"]
+    replay_in_order(stream, f"{root}/_shelf_empty_alerts", lambda events: _pair_events(events, kinds).where("qty is not null"), step)
+    return _result(spark, path, _ALERTS)
 
 
 # Reference SQL (DuckDB dialect) over the raw tables: what is final when the last event has landed.

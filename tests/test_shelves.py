@@ -91,3 +91,13 @@ def test_the_ledger_sums_up_in_any_order(spark):
         settled = event_streams.sum_up_ledger(entries([events[n] for n in first]))
         rest = entries([e for n, e in enumerate(events) if n not in first])
         assert event_streams.sum_up_ledger(settled.unionByName(rest)).first()[2:] == (events[1][1], 1, True, 2 + 3 - 4 + 5 - 6, 4)
+
+
+EVENTS = "event_id long, event_ts timestamp_ntz, store_id string, product_name string, event_type string, qty int"
+
+
+def test_returns_of_all_shelves_are_matched_at_once(spark):
+    at = lambda days: START + dt.timedelta(days=days)  # made-up events
+    rows = [(1, at(0), "S1", "tea", "sale", 1), (2, at(14), "S1", "tea", "return", 1), (3, at(15), "S1", "tea", "return", 1), (4, at(1), "S2", "tea", "return", 1)]
+    found = shelves.match_returns(spark.createDataFrame(rows, EVENTS)).collect()
+    assert {r.return_id: r.sale_id for r in found} == {2: 1, 3: None, 4: None}
