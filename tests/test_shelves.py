@@ -101,3 +101,11 @@ def test_returns_of_all_shelves_are_matched_at_once(spark):
     rows = [(1, at(0), "S1", "tea", "sale", 1), (2, at(14), "S1", "tea", "return", 1), (3, at(15), "S1", "tea", "return", 1), (4, at(1), "S2", "tea", "return", 1)]
     found = shelves.match_returns(spark.createDataFrame(rows, EVENTS)).collect()
     assert {r.return_id: r.sale_id for r in found} == {2: 1, 3: None, 4: None}
+
+
+def test_spells_of_all_shelves_go_on_from_batch_to_batch(spark):
+    at = lambda hours: START + dt.timedelta(hours=hours)  # made-up events
+    rows = [(1, at(0), "S1", "tea", "count", 2), (2, at(1), "S1", "tea", "sale", 2), (3, at(5), "S1", "tea", "sale", 1), (4, at(40), "S1", "tea", "restock", 9)]
+    first = shelves.shelf_spells(spark.createDataFrame(rows[:2], EVENTS), None)
+    found = shelves.shelf_spells(spark.createDataFrame(rows[2:], EVENTS), first).orderBy("since").collect()
+    assert [(r.since, r.until, r.empty, r.level, r.alert_level) for r in found] == [(at(1), at(40), True, -1, -1), (at(40), None, False, 8, 8)]
