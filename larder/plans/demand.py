@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ from larder.operators.asof import asof_join
 from larder.plans.cleaning import VALID_SALES_SQL, valid_sales
 from larder.plans.products import PRODUCT_HISTORY_SCD2_SQL, product_history
 from larder.plans.sales import weekly_sales_rollup
+from larder.session import new_run_dir
+from larder.sources.tables import read_table, write_table
+
+#: Baskets that one task searches for frequent sets.
+BASKETS_PER_TASK = 10_000
 
 
 def price_elasticity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,14 +59,21 @@ def products_sold_together(spark: SparkSession, tables_dir: str, min_baskets: in
 
     A basket holds the distinct products that one store sold on one day. Sets
     in at least ``min_baskets`` of them are found by FP-growth, which spreads
-    baskets by their products and never lists candidate sets.
+    baskets by their products and never lists candidate sets. A task holds the
+    search trees of its share of baskets in memory, so there are more shares,
+    not larger ones, as sales grow. Baskets and sets are written, as each is
+    read several times.
     """
     lines = valid_sales(spark, tables_dir).where("qty_sold > 0")
-    baskets = lines.groupBy("store_id", "sale_date").agg(F.collect_set("product_name").alias("items"))
-    total = baskets.count()
+    folder = new_run_dir(spark, "products_sold_together")
+    total = write_table(lines.groupBy("store_id", "sale_date").agg(F.collect_set("product_name").alias("items")), f"{folder}/baskets")
+    shares = max(8, total // BASKETS_PER_TASK)
+    baskets = read_table(spark, f"{folder}/baskets").repartition(shares).persist(StorageLevel.DISK_ONLY)
     # Half a basket less, so that rounding never asks for one more.
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (min_baskets - 0.5) / max(total, 1))).fit(baskets)
-    sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("baskets"))
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (min_baskets - 0.5) / max(total, 1)), numPartitions=shares).fit(baskets)
+    write_table(model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("baskets")), f"{folder}/sets")
+    baskets.unpersist()
+    sets = read_table(spark, f"{folder}/sets")
     rules = sets.where(F.size("items") > 1).select("items", "baskets", F.explode("items").alias("consequent"))
     rules = rules.withColumn("antecedent", F.array_remove("items", F.col("consequent")))
     others = sets.select(F.col("items").alias("antecedent"), F.col("baskets").alias("with_antecedent"))
