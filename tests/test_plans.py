@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from larder.plans import cleaning, sales, star
+from larder.plans import cleaning, insights, sales, star
 
 
 def _plan(df) -> str:
@@ -33,3 +33,8 @@ def test_silver_date_filter_prunes_partitions(spark, small_tables):
 def test_cleaning_is_one_projection_without_shuffle(spark, small_tables):
     plan = _plan(cleaning.valid_sales(spark, small_tables))
     assert "Exchange" not in plan
+
+
+def test_forecasts_keep_one_row_per_pair_until_the_end(spark, small_tables):
+    plan = insights.demand_forecast(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 1
