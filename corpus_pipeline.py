@@ -25,6 +25,8 @@ from larder.sources.tables import read_source
 
 #: Tells every row from all others, also where ``doc_id`` does not.
 ROW_KEY = "row_key"
+#: A text is taken to be in a language if that is at least as likely as all others together.
+LEAST_SCORE = 0.5
 
 
 def _without(docs: DataFrame, bad: DataFrame) -> DataFrame:
@@ -39,14 +41,18 @@ def _without(docs: DataFrame, bad: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out documents that are null, empty or without any letter; number the others and name their language.
+    """Keep documents that are in a known language; number them and name it.
 
-    The model learns from the documents' own ``lang`` and fills it in where it
-    is null. If none is given, all stay null.
+    Null and empty texts, those without any letter, and those that no language
+    fits are left out. The model learns from the documents' own ``lang`` and
+    fills it in where it is null. If none is given, all texts with letters stay
+    and all languages stay null.
     """
     model = language.fit_languages(docs)
     lettered = docs.where(F.col("text").rlike(r"\p{L}")).select(F.struct("*").alias("doc"), "text")
     found = language.identify_language(lettered, model, id_col="doc")
+    if model.languages:
+        found = found.where(F.col("score") >= LEAST_SCORE)
     lang = F.coalesce("lang", F.nullif("lang_pred", F.lit(language.UNKNOWN)))
     return found.select("doc.*", "lang_pred").withColumn("lang", lang).drop("lang_pred").withColumn(ROW_KEY, F.monotonically_increasing_id())
 
@@ -74,10 +80,11 @@ def personal_data_masked(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def training_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document, and the text they decode to."""
+    """Token ids of every document, its language, and the text that they decode to."""
     definition = bpe.read_tokenizer()
-    return bpe.decode_tokens(bpe.encode_texts(docs, definition), definition).select(
-        "doc_id", F.size("tokens").cast("bigint").alias("n_tokens"), "tokens", "decoded"
+    rows = docs.select(F.struct("doc_id", "lang").alias("doc"), "text")
+    return bpe.decode_tokens(bpe.encode_texts(rows, definition, id_col="doc"), definition).select(
+        "doc.doc_id", "doc.lang", F.size("tokens").cast("bigint").alias("n_tokens"), "tokens", "decoded"
     )
 
 

@@ -56,3 +56,17 @@ def test_texts_without_letters_go_even_if_no_language_is_given(spark, table, scr
     texts = [None, "", "12 34 !!", "a plain text", "жзи", "12 é"]
     out = cp.known_language(spark, table([(i, t, None, "s", 1) for i, t in enumerate(texts)], DOCS), scratch)
     assert sorted((r.doc_id, r.lang) for r in out.collect()) == [(3, None), (4, None), (5, None)]
+
+
+def test_language_decides_what_stays_and_reaches_the_tokens(spark, table, scratch):
+    rng = random.Random(9)
+    draw = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(60))
+    alphabets = {"aa": "abcde", "ff": "fghij", "kk": "klmno", "pp": "pqrst"}
+    rows = []
+    for lang, letters in alphabets.items():
+        rows += [(len(rows) + i, draw(letters), lang, "s", 1) for i in range(40)]
+    rows += [(1000, draw("abcde"), None, "s", 1), (1001, "жзик лмно " * 20, None, "s", 1)]
+    table([(1, None)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    table(rows, DOCS).write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r.lang for r in cp.run(spark, scratch).select("doc_id", "lang").collect()}
+    assert found == {i: lang or "aa" for i, _, lang, _, _ in rows if i != 1001}
