@@ -95,23 +95,17 @@ def _similar(pairs: DataFrame, size: int, percent: int) -> DataFrame:
     return pairs.mapInArrow(run, "a bigint, b bigint")
 
 
-def _needed(texts: DataFrame, keys: DataFrame) -> DataFrame:
-    """Each needed text once. A bitmap of fixed size keeps most others out of the shuffle."""
-    slot = F.col("text_key").bitwiseAND(FILTER_BITS - 1)
-    bit = F.expr(f"shiftleft(1L, cast((text_key & {FILTER_BITS - 1}) % 64 as int))")
-    packed = np.zeros(FILTER_BITS // 64, dtype=np.int64)
-    for cell, bits in keys.select((slot / 64).cast("int").alias("cell"), bit.alias("bit")).groupBy("cell").agg(F.bit_or("bit")).collect():
-        packed[cell] = bits
+def texts_of_keys(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each text that one of the distinct ``keys`` names, once, with the columns of ``keys``.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = np.unpackbits(packed.view(np.uint8), bitorder="little").view(bool)
-        for batch in batches:
-            passed = bitmap[batch.column("text_key").to_numpy() & (len(bitmap) - 1)]
-            _, once = np.unique(batch.column("text_key").to_numpy()[passed], return_index=True)
-            yield batch.take(pa.array(np.flatnonzero(passed)[once]))
-
-    some = texts.mapInArrow(run, "text string, text_key bigint").join(keys.distinct(), "text_key", "left_semi")
-    return some.groupBy("text_key").agg(F.first("text").alias("text"))
+    Both have ``text_key``. A bitmap of fixed size keeps most other texts out
+    of the shuffle, and each task passes on only one copy of a text.
+    """
+    cell = F.shiftright(F.col("text_key").bitwiseAND(FILTER_BITS - 1), 6).cast("int")
+    bit = F.expr("shiftleft(1L, cast(text_key & 63 as int))")
+    bitmap = keys.select(cell.alias("cell"), bit.alias("bit")).groupBy("cell").agg(F.bit_or("bit").alias("bits"))
+    near = texts.withColumn("cell", cell).join(F.broadcast(bitmap), "cell").where(F.col("bits").bitwiseAND(bit) != 0)
+    return near.groupBy("text_key").agg(F.first("text").alias("text")).join(keys, "text_key")
 
 
 def confirmed_links(pairs: DataFrame, texts: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
@@ -124,7 +118,7 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, size: int, percent: int,
     spark = pairs.sparkSession
     pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
-    _needed(texts, pairs.select(F.explode(F.array("key_a", "key_b")).alias("text_key")).distinct()).write.parquet(f"{folder}/texts")
+    texts_of_keys(texts, pairs.select(F.explode(F.array("key_a", "key_b")).alias("text_key")).distinct()).write.parquet(f"{folder}/texts")
     found = spark.read.parquet(f"{folder}/texts")
     text_of = lambda c: found.select(F.col("text_key").alias(f"key_{c}"), F.col("text").alias(f"text_{c}"))
     both = pairs.join(text_of("a"), "key_a").join(text_of("b"), "key_b").select("a", "b", "text_a", "text_b")

@@ -75,3 +75,11 @@ def test_insults_that_are_rare_among_toxic_texts(table):
     new = [(i, f"la {word} ti", 1, "") for i, word in enumerate(insults)] + [(100, "la ti", 0, "")]
     found = {r.doc_id: r.score >= 0.7 for r in score_texts(table(new, DOCS), model, id_col="doc_id").collect()}
     assert found == {i: i < 60 for i in found}
+
+
+def test_every_labelled_text_is_learned_from(table):
+    rows = [(i, f"la ti do {i} " + ("zworg" if i < 8 else "mi"), int(i < 8), "x") for i in range(24_000)]  # a made-up insult in 8 of them
+    train = table(rows, DOCS)
+    model = fit_toxicity(train, train)
+    got = score_texts(table([(1, "so zworg", 0, ""), (2, "so mi", 0, "")], DOCS), model, id_col="doc_id").collect()
+    assert {r.doc_id: r.score >= 0.7 for r in got} == {1: True, 2: False}
