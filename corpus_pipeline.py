@@ -49,12 +49,11 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     and all languages stay null.
     """
     model = language.fit_languages(docs)
-    lettered = docs.where(F.col("text").rlike(r"\p{L}")).select(F.struct("*").alias("doc"), "text")
-    found = language.identify_language(lettered, model, id_col="doc")
+    found = language.identify_language(docs.where(F.col("text").rlike(r"\p{L}")), model, id_col=None)
     if model.languages:
         found = found.where(F.col("score") >= LEAST_SCORE)
     lang = F.coalesce("lang", F.nullif("lang_pred", F.lit(language.UNKNOWN)))
-    return found.select("doc.*", "lang_pred").withColumn("lang", lang).drop("lang_pred").withColumn(ROW_KEY, F.monotonically_increasing_id())
+    return found.withColumn("lang", lang).drop("lang_pred", "score").withColumn(ROW_KEY, F.monotonically_increasing_id())
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder.llm import textscan as ts
 from larder.session import new_run_dir
@@ -185,15 +186,18 @@ def _has_letter(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return found
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel, id_col: str | None = "doc_id", text_col: str = "text") -> DataFrame:
     """Predict the language of every text.
 
-    Adds ``lang_pred`` and ``score``, its calibrated probability, to the id,
-    one row per input row. A text that is null or has no letter, and any text
-    when the model knows no language, gets ``und`` with a score of 0.
+    Adds ``lang_pred`` and ``score``, its calibrated probability, to the id or,
+    if ``id_col`` is None, to all columns; one row per input row. A text that is
+    null or has no letter, and any text when the model knows no language, gets
+    ``und`` with a score of 0.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    id_type = rows.schema["id"].dataType.simpleString()
+    rows = docs.withColumn(text_col, F.col(text_col).cast("string"))
+    rows = rows.select(id_col, text_col) if id_col else rows
+    kept = [id_col] if id_col else rows.columns
+    schema = T.StructType([rows.schema[c] for c in kept]).add("lang_pred", "string").add("score", "double")
     names = np.array([*model.languages, UNKNOWN], dtype=object)
     known = len(model.languages)
     table = np.zeros((BUCKETS + 1, known + 1), dtype=np.float32)
@@ -202,7 +206,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high, data, bounds in ts.slices(batch.column("text"), ts.SLICE_BYTES // (1 + known // 8)):
+            for low, high, data, bounds in ts.slices(batch.column(text_col), ts.SLICE_BYTES // (1 + known // 8)):
                 n = high - low
                 sums = np.zeros((n, known + 1))
                 for buckets, first in _gram_buckets(data, bounds):
@@ -215,9 +219,10 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
                     sure = _has_letter(data, bounds)
                     best = np.where(sure, odds.argmax(axis=1), known)
                     score = np.where(sure, odds.max(axis=1), 0.0)
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(low, n), pa.array(names[best], pa.string()), pa.array(score)], ["id", "lang_pred", "score"])
+                columns = [batch.column(c).slice(low, n) for c in kept]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(names[best], pa.string()), pa.array(score)], [*kept, "lang_pred", "score"])
 
-    return rows.mapInArrow(run, f"id {id_type}, lang_pred string, score double").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(run, schema)
 
 
 def held_out(id_col: str = "doc_id") -> F.Column:

@@ -34,3 +34,12 @@ def test_drawing_the_sample_moves_no_text(table):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     drawn = [r.lang for r in sample.collect()]
     assert 25 < drawn.count("aa") < 85 and 25 < drawn.count("bb") < 85
+
+
+def test_all_columns_stay_next_to_the_language(table):
+    rows = [(i, "abc bca cab" if i % 2 else "xyz zyx yzx", "aa" if i % 2 else "xx", "s", i) for i in range(200)] + [(None, None, None, None, None)]
+    docs = table(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    found = identify_language(docs, fit_languages(docs), id_col=None)
+    assert found.columns == [*docs.columns, "lang_pred", "score"]
+    assert sorted(map(str, found.select(docs.columns).collect())) == sorted(map(str, docs.collect()))
+    assert all(r.lang_pred == (r.lang or "und") for r in found.collect())
