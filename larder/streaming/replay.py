@@ -43,6 +43,7 @@ def replay_in_order(
     arrived first counts. ``relevant`` picks those that matter. ``step`` gets
     all of them that happened before the stretch's end, its start, its end,
     which is not part of it, and the number of the batch. A repeated batch calls it again.
+    Payloads, by far the longest column, are neither read nor kept: they are null.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -57,4 +58,6 @@ def replay_in_order(
         step(events.where(F.col("event_ts") < at_time(end)), start, end, batch_id)
         write_batch_once(spark.createDataFrame([(end,)], "final timestamp_ntz"), batch_id, f"{root}/final")
 
-    run_available(stream.select(*EVENT_COLUMNS).writeStream.foreachBatch(run), f"{root}/_checkpoint")
+    # Copies of an event are told apart by their payloads last, so the other columns stay the same.
+    narrow = stream.withColumn("payload", F.lit(None).cast("string")).select(*EVENT_COLUMNS)
+    run_available(narrow.writeStream.foreachBatch(run), f"{root}/_checkpoint")

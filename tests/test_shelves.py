@@ -56,6 +56,16 @@ def test_streams_equal_a_batch_answer(spark, landed, scratch, files):
             assert_same_rows(job(spark, f"{landed}/landing", f"{landed}/run-{files}", max_files_per_trigger=files), want)
 
 
+def test_replayed_events_are_kept_without_payloads(spark, scratch):
+    day = lambda n: START + dt.timedelta(days=n)  # made-up events; the sale landed twice at the same time
+    rows = [(1, day(0), day(0), "f", "S1", "tea", "SALE", 1, "b" * 999), (1, day(0), day(0), "f", "S1", "tea", "SALE", 1, "a"), (2, day(1), day(1), "f", "S1", "tea", "return", 1, "c"), (3, day(9), day(9), "g", "S1", "tea", "sale", 1, "d")]
+    spark.createDataFrame(rows, EVENT_SCHEMA).write.parquet(f"{scratch}/landing")
+    found = shelves.returns_matched_to_sales(spark, f"{scratch}/landing", f"{scratch}/run").collect()
+    assert [(r.return_id, r.sale_id) for r in found] == [(2, 1)]
+    kept = spark.read.parquet(f"{scratch}/run/_returns_matched_to_sales/events").orderBy("event_id").collect()
+    assert [(r.event_id, r.event_type, r.payload) for r in kept] == [(1, "sale", None), (2, "return", None), (3, "sale", None)]
+
+
 def test_frequent_sets_equal_a_plain_count(spark, small_tables):
     baskets = {}
     for r in valid_sales(spark, small_tables).where("qty_sold > 0").select("store_id", "sale_date", "product_name").collect():
