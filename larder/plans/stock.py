@@ -35,9 +35,13 @@ def daily_stock_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_levels(valid_inventory(spark, tables_dir))
 
 
-def latest_levels(levels: DataFrame) -> DataFrame:
-    latest = F.max(F.struct(F.col("inventory_date"), F.col("qty_on_hand")))
-    return levels.groupBy("store_id", "product_name").agg(latest.alias("_l")).select(
+def latest_levels(inventory: DataFrame) -> DataFrame:
+    """The level of each store and product on its latest day, chosen as in :func:`daily_levels`.
+
+    It comes straight from the inventory lines, so nothing is shuffled per day.
+    """
+    latest = F.max(F.struct("inventory_date", "drop_date", "qty_on_hand"))
+    return inventory.groupBy("store_id", "product_name").agg(latest.alias("_l")).select(
         "store_id",
         "product_name",
         F.col("_l.inventory_date").alias("as_of_date"),
@@ -47,7 +51,7 @@ def latest_levels(levels: DataFrame) -> DataFrame:
 
 def latest_stock_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most recent known level of every product in every store."""
-    return latest_levels(daily_stock_levels(spark, tables_dir))
+    return latest_levels(valid_inventory(spark, tables_dir))
 
 
 def _daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from larder.plans.insights import demand_forecast
 from larder.plans.ledger import STOCK_LEDGER_DAILY_SQL, shelf_events, stock_ledger_daily
 from larder.plans.products import PRODUCT_HISTORY_SCD2_SQL, product_history
 from larder.plans.sales import region_of
-from larder.plans.stock import DAILY_STOCK_LEVELS_SQL, LATEST_STOCK_SNAPSHOT_SQL, daily_levels, daily_stock_levels, latest_levels, latest_stock_snapshot
+from larder.plans.stock import DAILY_STOCK_LEVELS_SQL, LATEST_STOCK_SNAPSHOT_SQL, daily_stock_levels, latest_levels, latest_stock_snapshot
 from larder.session import new_run_dir
 from larder.sources.tables import read_table, write_table
 
@@ -85,7 +85,7 @@ def replenishment_plan(spark: SparkSession, tables_dir: str, cutoff: str = "2025
     """
     demand = demand_forecast(spark, tables_dir, cutoff, caution=caution).groupBy(*PAIR).agg(F.sum("forecast_units").alias("expected_units"))
     earlier = valid_inventory(spark, tables_dir).where(F.col("inventory_date") < F.lit(dt.date.fromisoformat(cutoff)))
-    stock = latest_levels(daily_levels(earlier)).select(*PAIR, F.col("as_of_date").alias("stock_date"), F.col("qty_on_hand").alias("stock_on_hand"))
+    stock = latest_levels(earlier).select(*PAIR, F.col("as_of_date").alias("stock_date"), F.col("qty_on_hand").alias("stock_on_hand"))
     missing = F.col("expected_units") - F.greatest(F.coalesce("stock_on_hand", F.lit(0)), F.lit(0))
     order = F.greatest(F.ceil(missing), F.lit(0)).cast("bigint")
     return demand.join(stock, PAIR, "left").select(*PAIR, "expected_units", "stock_date", "stock_on_hand", order.alias("order_units"))

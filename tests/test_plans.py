@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from larder.plans import cleaning, insights, sales, star
+import datetime as dt
+
+from larder.plans import cleaning, insights, sales, star, stock
 
 
 def _plan(df) -> str:
@@ -38,3 +40,11 @@ def test_cleaning_is_one_projection_without_shuffle(spark, small_tables):
 def test_forecasts_keep_one_row_per_pair_until_the_end(spark, small_tables):
     plan = insights.demand_forecast(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and plan.count("Exchange") == 1
+
+
+def test_latest_levels_need_no_shuffle_per_day(spark):
+    day = lambda n: dt.date(2025, 1, n)  # made-up lines: the newest drop counts on the latest day, then the largest level
+    rows = [("S1", "tea", day(1), day(9), 50), ("S1", "tea", day(2), day(3), 40), ("S1", "tea", day(2), day(4), 5), ("S1", "tea", day(2), day(4), 7)]
+    levels = stock.latest_levels(spark.createDataFrame(rows, "store_id string, product_name string, inventory_date date, drop_date date, qty_on_hand int"))
+    assert _plan(levels).count("Exchange") == 1
+    assert [tuple(r) for r in levels.collect()] == [("S1", "tea", day(2), 7)]
