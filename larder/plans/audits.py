@@ -73,11 +73,14 @@ def load_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales lines repeated inside one delivered file, with their copy count.
 
-    Grouping treats NULL as equal to NULL, as GROUP BY does.
+    Grouping treats NULL as equal to NULL, as GROUP BY does. Hardly any line
+    repeats, so lines are spread over tasks before any is counted: what a task
+    holds then follows from the size of its share, not from that of a file split.
     """
     cols = ["drop_folder", "file_name", "sale_date", "product_name", "store_id", "quantity_sold"]
     return (
         read_source(spark, tables_dir, "sales_drops")
+        .repartition(*cols)
         .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)

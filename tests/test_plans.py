@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from larder.plans import cleaning, insights, sales, star, stock
+from larder.plans import audits, cleaning, insights, sales, star, stock
 
 
 def _plan(df) -> str:
@@ -42,6 +42,11 @@ def test_forecasts_keep_one_row_per_pair_until_the_end(spark, small_tables):
     assert "Join" not in plan and plan.count("Exchange") == 1
 
 
+def test_repeated_lines_are_spread_before_they_are_counted(spark, small_tables):
+    steps = _plan(audits.repeated_sales_lines(spark, small_tables))
+    assert steps.count("Exchange") == 1 and steps.rindex("HashAggregate") < steps.index("Exchange")
+
+
 def test_latest_levels_need_no_shuffle_per_day(spark):
     day = lambda n: dt.date(2025, 1, n)  # made-up lines: the newest drop counts on the latest day, then the largest level
     rows = [("S1", "tea", day(1), day(9), 50), ("S1", "tea", day(2), day(3), 40), ("S1", "tea", day(2), day(4), 5), ("S1", "tea", day(2), day(4), 7)]
